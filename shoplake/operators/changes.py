@@ -113,63 +113,77 @@ def decode_changes(msgs: DataFrame, deduplicate: bool = True) -> DataFrame:
 
     Redeliveries are skipped (``deduplicate``), unreadable messages are left
     to :func:`change_quarantine`, bootstrap markers give no row.
+
+    The decoded row leaves through ``inline`` (a generator).  Filters on its
+    columns cannot be pushed below a generator, so downstream selections
+    (``table = 'order_detail'``, key tests on the images) read the decoded
+    columns instead of re-running the JSON decoding inside every filter.
     """
     base = first_deliveries(msgs) if deduplicate else msgs.where(F.col("value").isNotNull())
     value = F.col("value")
-    env = _envelope(value)
-    df = base.select("msg_id", "arrival_ts", "value", env.alias("env"))
-    env = F.col("env")
-    kind = _kind(env)
-    df = (df.where(is_json_object(value, env))
-          .withColumn("kind", kind)
-          .withColumn("event_ms", _event_ms(env, kind))
-          .where(F.col("kind").isNotNull() & F.col("event_ms").isNotNull()))
-    kind = F.col("kind")
-    is_a = kind == "A"
-
+    staged = (base.select("msg_id", "arrival_ts", "value", _envelope(value).alias("env"))
+              .select("msg_id", "arrival_ts", "value", "env",
+                      _kind(F.col("env")).alias("kind"),
+                      is_json_object(value, F.col("env")).alias("is_object")))
+    env, kind = F.col("env"), F.col("kind")
+    staged = staged.select(
+        "msg_id", "arrival_ts", "kind",
+        (F.col("is_object") & kind.isNotNull()).alias("readable"),
+        _event_ms(env, kind).alias("event_ms"),
+        F.when(kind == "A", env["source"]["db"]).otherwise(env["database"]).alias("db"),
+        F.when(kind == "A", env["source"]["table"]).otherwise(env["table"]).alias("table"),
+        env["op"].alias("a_op"), env["type"].alias("b_type"),
+        env["source"]["server_id"].alias("a_server_id"),
+        exact_number_text(env["before"], section_from(value, "before")).alias("a_before"),
+        exact_number_text(env["after"], section_from(value, "after")).alias("a_after"),
+        exact_number_text(env["data"], section_from(value, "data")).alias("data"),
+        exact_number_text(env["old"], section_from(value, "old")).alias("old"))
+
+    is_a = F.col("kind") == "A"
+    b_type = F.col("b_type")
     a_op = F.coalesce(F.element_at(F.create_map(*[x for k, v in ENVELOPE_A_OPS.items()
-                                                  for x in (F.lit(k), F.lit(v))]), env["op"]),
-                      env["op"])
-    b_type = env["type"]
+                                                  for x in (F.lit(k), F.lit(v))]), F.col("a_op")),
+                      F.col("a_op"))
     b_op = F.when(b_type == "bootstrap-insert", F.lit("snapshot")).otherwise(b_type)
     op = F.when(is_a, a_op).otherwise(b_op)
 
-    a_before = exact_number_text(env["before"], section_from(value, "before"))
-    a_after = exact_number_text(env["after"], section_from(value, "after"))
-    data = exact_number_text(env["data"], section_from(value, "data"))
-    old = exact_number_text(env["old"], section_from(value, "old"))
-
+    no_image = F.create_map().cast(IMAGE)
+    data, old = F.col("data"), F.coalesce(F.col("old"), no_image)
+    a_before, a_after = F.col("a_before"), F.col("a_after")
+    overlaid = F.map_concat(F.map_filter(data, lambda k, v: ~F.array_contains(F.map_keys(old), k)), old)
+    b_before = F.when(b_type == "update", overlaid).when(b_type == "delete", data)
     b_after = F.when(b_type != "delete", data)
-    overlaid = F.map_concat(
-        F.map_filter(data, lambda k, v: ~F.array_contains(F.map_keys(F.coalesce(old, F.create_map())), k)),
-        F.coalesce(old, F.create_map().cast(IMAGE)))
-    b_before = (F.when(b_type == "update", overlaid)
-                .when(b_type == "delete", data))
-
-    before = F.when(is_a, a_before).otherwise(b_before)
-    after = F.when(is_a, a_after).otherwise(b_after)
-    empty = F.array().cast(T.ArrayType(T.StringType()))
     a_changed = F.array_sort(F.filter(
-        F.array_distinct(F.concat(F.map_keys(F.coalesce(a_before, F.create_map().cast(IMAGE))),
-                                  F.map_keys(F.coalesce(a_after, F.create_map().cast(IMAGE))))),
+        F.array_distinct(F.concat(F.map_keys(F.coalesce(a_before, no_image)),
+                                  F.map_keys(F.coalesce(a_after, no_image)))),
         lambda k: ~a_before[k].eqNullSafe(a_after[k])))
-    b_changed = F.array_sort(F.map_keys(F.coalesce(old, F.create_map().cast(IMAGE))))
-    changed = (F.when(op != "update", empty)
-               .when(is_a, a_changed).otherwise(b_changed))
-
-    return (df.where(~(~is_a & b_type.isin(*BOOTSTRAP_MARKERS)))
-            .select(
-                F.col("msg_id").alias("seq"),
-                F.when(is_a, env["source"]["db"]).otherwise(env["database"]).alias("db"),
-                F.when(is_a, env["source"]["table"]).otherwise(env["table"]).alias("table"),
-                op.alias("op"),
-                before.alias("before"),
-                after.alias("after"),
-                changed.alias("changed"),
-                F.timestamp_millis(F.col("event_ms")).alias("event_time"),
-                F.col("arrival_ts"),
-                F.when(is_a, env["source"]["server_id"]).alias("server_id"),
-            ))
+    b_changed = F.array_sort(F.map_keys(old))
+    empty = F.array().cast(T.ArrayType(T.StringType()))
+    changed = F.when(op != "update", empty).when(is_a, a_changed).otherwise(b_changed)
+
+    row = F.struct(
+        F.col("msg_id").alias("seq"), F.col("db"), F.col("table"), op.alias("op"),
+        F.when(is_a, a_before).otherwise(b_before).alias("before"),
+        F.when(is_a, a_after).otherwise(b_after).alias("after"),
+        changed.alias("changed"),
+        F.timestamp_millis(F.col("event_ms")).alias("event_time"),
+        F.col("arrival_ts"),
+        F.when(is_a, F.col("a_server_id")).alias("server_id"))
+    keep = (F.col("readable") & F.col("event_ms").isNotNull()
+            & ~(~is_a & F.coalesce(b_type.isin(*BOOTSTRAP_MARKERS), F.lit(False))))
+    rows = F.when(keep, F.array(row)).otherwise(F.array().cast(T.ArrayType(row_type())))
+    return staged.select(F.inline(rows))
+
+
+def row_type() -> T.StructType:
+    """Schema of a canonical change row."""
+    return T.StructType([
+        T.StructField("seq", T.LongType()), T.StructField("db", T.StringType()),
+        T.StructField("table", T.StringType()), T.StructField("op", T.StringType()),
+        T.StructField("before", IMAGE), T.StructField("after", IMAGE),
+        T.StructField("changed", T.ArrayType(T.StringType())),
+        T.StructField("event_time", T.TimestampType()), T.StructField("arrival_ts", T.TimestampType()),
+        T.StructField("server_id", T.StringType())])
 
 
 def image() -> Column:

@@ -49,20 +49,36 @@ def _parsed(msgs: DataFrame) -> DataFrame:
             .withColumn("is_object", is_json_object(value, F.col("rec"))))
 
 
+_LOG_ROW = T.StructType([
+    T.StructField("msg_id", T.LongType()), T.StructField("arrival_ts", T.TimestampType()),
+    T.StructField("common", T.StructType([T.StructField(f, STR) for f in COMMON_FIELDS])),
+    T.StructField("page", T.StructType([T.StructField(f, STR) for f in PAGE_FIELDS]
+                                       + [T.StructField("during_time", T.LongType())])),
+    T.StructField("start", STRMAP), T.StructField("err", STRMAP),
+    T.StructField("displays", T.ArrayType(STRMAP)), T.StructField("actions", T.ArrayType(STRMAP)),
+    T.StructField("ts", T.LongType()), T.StructField("event_time", T.TimestampType()),
+])
+
+
 def parse_app_logs(msgs: DataFrame) -> DataFrame:
-    """Typed behaviour records, one per first delivery of a JSON-object message."""
+    """Typed behaviour records, one per first delivery of a JSON-object message.
+
+    Records leave through ``inline`` (a generator) so that later filters on
+    their fields read the parsed columns rather than re-running the JSON
+    parser inside each filter.
+    """
     rec = F.col("rec")
-    ts = integer_text(rec["ts"])
-    return (_parsed(msgs).where("is_object")
-            .select("msg_id", "arrival_ts",
-                    _typed_common(rec["common"]).alias("common"),
-                    _typed_page(rec["page"]).alias("page"),
-                    rec["start"].alias("start"),
-                    rec["err"].alias("err"),
-                    rec["displays"].alias("displays"),
-                    rec["actions"].alias("actions"),
-                    ts.alias("ts"),
-                    F.timestamp_millis(ts).alias("event_time")))
+    staged = _parsed(msgs).select("msg_id", "arrival_ts", "is_object", "rec",
+                                  integer_text(rec["ts"]).alias("ts"))
+    row = F.struct(
+        F.col("msg_id"), F.col("arrival_ts"),
+        _typed_common(rec["common"]).alias("common"),
+        _typed_page(rec["page"]).alias("page"),
+        rec["start"].alias("start"), rec["err"].alias("err"),
+        rec["displays"].alias("displays"), rec["actions"].alias("actions"),
+        F.col("ts"), F.timestamp_millis(F.col("ts")).alias("event_time"))
+    rows = F.when(F.col("is_object"), F.array(row)).otherwise(F.array().cast(T.ArrayType(_LOG_ROW)))
+    return staged.select(F.inline(rows))
 
 
 def dirty_app_logs(msgs: DataFrame) -> DataFrame:
