@@ -8,10 +8,11 @@ from pyspark.sql import SparkSession
 
 # Settings every job needs: UTC wall time for all date labels, adaptive
 # execution so joins pick broadcast or shuffle at run time from measured
-# sizes and skewed partitions are split, and map keys that may repeat when
-# change images are overlaid.
+# sizes and skewed partitions are split, and partition values (cur_date,
+# ds, sink_table) read back as the strings they were written as.
 WAREHOUSE_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -52,8 +53,9 @@ def build_session(master: str | None = None, app_name: str = "shoplake",
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared checkpoint folder named by the cluster (``spark.checkpoint.dir``).
 
-    Only when the setting is absent (a single-machine run) is ``fallback``
-    used and recorded on the session, so ``DataFrame.checkpoint`` works.
+    The setting is read from the session; only when it is absent (a test or a
+    single-machine run) is ``fallback`` used and recorded on the session, so
+    ``DataFrame.checkpoint`` works.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
