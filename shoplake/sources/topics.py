@@ -10,6 +10,7 @@ always explicit, so no job infers types from data.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 APP_LOG_SCHEMA = T.StructType([
@@ -115,3 +116,43 @@ def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
         "CAST(key AS STRING) AS msg_key",
         "CAST(value AS STRING) AS value",
     )
+
+
+def read_jdbc(spark: SparkSession, url: str, query: str, properties: dict[str, str] | None = None,
+              partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+              partitions: int | None = None) -> DataFrame:
+    """Read a configuration or lookup table over JDBC (column aliases in ``query`` are kept).
+
+    Large tables pass ``partition_column`` with bounds so the read is split
+    across tasks.  Needs the database's JDBC driver on the classpath.
+    """
+    reader = spark.read.format("jdbc").option("url", url)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column:
+        reader = (reader.option("dbtable", f"({query}) q")
+                  .option("partitionColumn", partition_column).option("lowerBound", str(lower))
+                  .option("upperBound", str(upper)).option("numPartitions", str(partitions or 8)))
+    else:
+        reader = reader.option("query", query)
+    return reader.load()
+
+
+def to_messages(df: DataFrame, key_col: str | None = None) -> DataFrame:
+    """Rows as topic messages: ``value`` is the row as one JSON object (snake-case names)."""
+    value = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+    cols = [value.alias("value")]
+    if key_col:
+        cols.insert(0, F.col(key_col).cast("string").alias("key"))
+    return df.select(*cols)
+
+
+def write_topic(df: DataFrame, bootstrap_servers: str | None, topic: str, folder: str | None = None,
+                key_col: str | None = None) -> None:
+    """Append rows as JSON messages to a broker topic, or to a JSON folder when no broker is given."""
+    messages = to_messages(df, key_col)
+    if bootstrap_servers:
+        (messages.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+         .option("topic", topic).save())
+    else:
+        messages.write.mode("append").text(f"{folder.rstrip('/')}/{topic}")

@@ -55,3 +55,11 @@ def test_summary_store_rewrites_only_touched_days(spark, tmp_path):
         sinks.write_summary(df, path)
     got = sorted((r.cur_date, r.n) for r in spark.read.parquet(path).collect())
     assert got == [("2026-03-02", 5), ("2026-03-03", 2)]
+
+
+def test_topic_messages_round_trip(spark, tmp_path):
+    from shoplake.sources.topics import write_topic
+    df = spark.createDataFrame([("1", 2, None)], "id string, n int, s string")
+    write_topic(df, None, "dws_test", folder=str(tmp_path))
+    back = spark.read.schema("id string, n int, s string").json(str(tmp_path / "dws_test")).collect()
+    assert [tuple(r) for r in back] == [("1", 2, None)]
