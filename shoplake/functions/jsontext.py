@@ -6,8 +6,8 @@ plain column expressions so the work stays in the JVM:
 * the reader accepts text after a complete object (``{"a":1} x``), so an
   object must also end with ``}``;
 * the reader re-renders unquoted decimals (``10.50`` becomes ``10.5``, large
-  ones go to exponent form); :func:`exact_number_text` recovers the digits as
-  written from the message text.
+  ones go to exponent form); :func:`quote_decimals` makes it keep the digits
+  as written.
 """
 
 from __future__ import annotations
@@ -38,30 +38,20 @@ def is_json_object(value: Column, parsed: Column) -> Column:
             & F.rtrim(value).endswith("}") & F.ltrim(value).startswith("{"))
 
 
-_FLOAT_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
+# An unquoted JSON number with a fraction or an exponent, as the value of a
+# key (not inside a string: the quote before the colon must not be escaped).
+_DECIMAL_VALUE = r'(?<!\\)(":\s*)(-?[0-9]+(?:\.[0-9]+(?:[eE][-+]?[0-9]+)?|[eE][-+]?[0-9]+))(?=\s*[,}\]])'
 
 
-def exact_number_text(image: Column, section: Column) -> Column:
-    """Replace re-rendered unquoted decimals in a string map by their text as written.
+def quote_decimals(value: Column) -> Column:
+    """Message text with unquoted decimal values of keys turned into JSON strings.
 
-    ``section`` is the message text starting at the object the map was read
-    from (for example at ``"data":``); the first ``"key": <number>`` found
-    after it is the value as written.  Only entries that look like rendered
-    decimals are looked up, so integers, strings and nulls cost nothing.
+    Spark's JSON reader re-renders decimals it reads into a string field
+    (``10.50`` becomes ``10.5``, large ones go to exponent form).  Quoting
+    them first, in one pass with a constant pattern, makes the reader keep
+    the digits exactly as written; integers, strings and nulls are untouched.
     """
-    def fix(k: Column, v: Column) -> Column:
-        pattern = F.concat(F.lit('(?<!\\\\)"\\Q'), k, F.lit('\\E"\\s*:\\s*(-?[0-9][-+0-9.eE]*)'))
-        raw = F.call_function("regexp_extract", section, pattern, F.lit(1))
-        candidate = v.rlike(_FLOAT_TEXT) & v.rlike("[.eE]")
-        return F.when(candidate & (raw != ""), raw).otherwise(v)
-
-    return F.transform_values(image, fix)
-
-
-def section_from(value: Column, field: str) -> Column:
-    """Message text from the first ``"field":`` onwards (empty when absent)."""
-    pos = F.instr(value, f'"{field}":')
-    return F.when(pos > 0, value.substr(pos, F.length(value))).otherwise(F.lit(""))
+    return F.regexp_replace(value, _DECIMAL_VALUE, '$1"$2"')
 
 
 def integer_text(text: Column) -> Column:

@@ -21,9 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.functions.jsontext import (
-    exact_number_text, integer_text, is_json_object, parse_object, section_from,
-)
+from shoplake.functions.jsontext import integer_text, is_json_object, parse_object, quote_decimals
 
 IMAGE = T.MapType(T.StringType(), T.StringType())
 
@@ -76,7 +74,7 @@ def first_deliveries(msgs: DataFrame) -> DataFrame:
 
 
 def _envelope(value: Column) -> Column:
-    return parse_object(value, ENVELOPE_SCHEMA)
+    return parse_object(quote_decimals(value), ENVELOPE_SCHEMA)
 
 
 def _kind(env: Column) -> Column:
@@ -134,10 +132,8 @@ def decode_changes(msgs: DataFrame, deduplicate: bool = True) -> DataFrame:
         F.when(kind == "A", env["source"]["table"]).otherwise(env["table"]).alias("table"),
         env["op"].alias("a_op"), env["type"].alias("b_type"),
         env["source"]["server_id"].alias("a_server_id"),
-        exact_number_text(env["before"], section_from(value, "before")).alias("a_before"),
-        exact_number_text(env["after"], section_from(value, "after")).alias("a_after"),
-        exact_number_text(env["data"], section_from(value, "data")).alias("data"),
-        exact_number_text(env["old"], section_from(value, "old")).alias("old"))
+        env["before"].alias("a_before"), env["after"].alias("a_after"),
+        env["data"].alias("data"), env["old"].alias("old"))
 
     is_a = F.col("kind") == "A"
     b_type = F.col("b_type")
