@@ -106,12 +106,17 @@ def change_quarantine(msgs: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def decode_changes(msgs: DataFrame, deduplicate: bool = True) -> DataFrame:
+def decode_changes(msgs: DataFrame, deduplicate: bool = True, share: bool = False) -> DataFrame:
     """Readable change messages as canonical change rows.
 
     Redeliveries are skipped (``deduplicate``), unreadable messages are left
     to :func:`change_quarantine`, bootstrap markers give no row.
 
+    ``share`` is for plans that read several source tables from one feed:
+    the decoded rows pass through a shuffle keyed by message id (a window on
+    it), which every table branch of the plan then reuses, so the feed is
+    parsed once per plan instead of once per branch.
+
     The decoded row leaves through ``inline`` (a generator).  Filters on its
     columns cannot be pushed below a generator, so downstream selections
     (``table = 'order_detail'``, key tests on the images) read the decoded
@@ -168,7 +173,11 @@ def decode_changes(msgs: DataFrame, deduplicate: bool = True) -> DataFrame:
     keep = (F.col("readable") & F.col("event_ms").isNotNull()
             & ~(~is_a & F.coalesce(b_type.isin(*BOOTSTRAP_MARKERS), F.lit(False))))
     rows = F.when(keep, F.array(row)).otherwise(F.array().cast(T.ArrayType(row_type())))
-    return staged.select(F.inline(rows))
+    decoded = staged.select(F.inline(rows))
+    if share:
+        w = Window.partitionBy("seq").orderBy("seq")
+        decoded = decoded.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+    return decoded
 
 
 def row_type() -> T.StructType:

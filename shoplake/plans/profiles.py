@@ -69,7 +69,5 @@ def search_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def user_page_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """The page-profile labels: snapshots with device and search scores."""
-    snaps = user_profile_snapshots(spark, source_dir)
-    classified = pf.classify_search(snaps, category_hierarchy(spark, source_dir),
-                                    sources.category_compare(spark, source_dir))
-    return pf.user_page_labels(snaps, classified)
+    return pf.user_page_labels(user_profile_snapshots(spark, source_dir), category_hierarchy(spark, source_dir),
+                               sources.category_compare(spark, source_dir))

@@ -32,10 +32,14 @@ def pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return lg.page_logs(repaired_logs(spark, source_dir))
 
 
-def db_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Decoded shop-database changes (redeliveries skipped, bad messages left out)."""
+def db_changes(spark: SparkSession, source_dir: str, shared: bool = True) -> DataFrame:
+    """Decoded shop-database changes (redeliveries skipped, bad messages left out).
+
+    ``shared`` (the default) makes every table branch of a plan reuse one
+    decoding of the feed; single-branch plans pass False to skip that shuffle.
+    """
     configure(spark)
-    return ch.decode_changes(topics.read_db_changes(spark, source_dir))
+    return ch.decode_changes(topics.read_db_changes(spark, source_dir), share=shared)
 
 
 def config_changes(spark: SparkSession, source_dir: str) -> DataFrame:
