@@ -142,9 +142,9 @@ def decode_changes(msgs: DataFrame, deduplicate: bool = True, share: bool = Fals
 
     is_a = F.col("kind") == "A"
     b_type = F.col("b_type")
-    a_op = F.coalesce(F.element_at(F.create_map(*[x for k, v in ENVELOPE_A_OPS.items()
-                                                  for x in (F.lit(k), F.lit(v))]), F.col("a_op")),
-                      F.col("a_op"))
+    a_op = F.col("a_op")
+    for code, name in ENVELOPE_A_OPS.items():
+        a_op = F.when(F.col("a_op") == code, F.lit(name)).otherwise(a_op)
     b_op = F.when(b_type == "bootstrap-insert", F.lit("snapshot")).otherwise(b_type)
     op = F.when(is_a, a_op).otherwise(b_op)
 

@@ -52,3 +52,38 @@ def test_traffic_stream_matches_arrival_order_replay(spark, tmp_path):
     last = max(want)
     want.pop(last)
     assert got == want
+
+
+def test_keyword_stream_resumes_from_checkpoint(spark, tmp_path):
+    from shoplake.functions.text import normalised_lexicon
+    lexicon = normalised_lexicon(["手机", "tcl"])
+
+    def search(ts, item):
+        return log("m1", ms(ts), page={"page_id": "good_list", "last_page_id": "search",
+                                       "item_type": "keyword", "item": item})
+
+    values = [search(1, "手机 tcl"), search(12, "手机"), search(5, "tcl"),   # arrives after 12 s; its window ends at 10 s > 12 s - 3 s
+              search(11, "ＴＣＬ手机"), search(30, "x"), search(10_000, "y")]
+    src = str(tmp_path / "topic")
+    _land_one_per_file(values[:3], src)
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    def stream():
+        return read_topic_stream(spark, src, APP_LOG_SCHEMA, max_files_per_trigger=1)
+
+    jobs.keyword_summary_stream(stream(), lexicon, out, cp).awaitTermination(600)
+    # more messages arrive; the job restarts from its checkpoint
+    base = 1_700_000_100
+    for i, v in enumerate(values[3:], start=3):
+        path = os.path.join(src, f"part-{i:05d}.parquet")
+        table = pa.table({"msg_id": pa.array([i + 1], pa.int64()),
+                          "arrival_ts": pa.array([dt.datetime(2026, 3, 2)], pa.timestamp("us", tz="UTC")),
+                          "msg_key": pa.array([None], pa.string()), "value": pa.array([v], pa.string())})
+        pq.write_table(table, path)
+        os.utime(path, (base + i, base + i))
+    jobs.keyword_summary_stream(stream(), lexicon, out, cp).awaitTermination(600)
+    got = {(r.stt[-8:], r.keyword): r.keyword_count for r in spark.read.parquet(out).collect()}
+    pages = lg.page_logs(lg.parse_app_logs(topic(spark, values)))
+    want = {(r.stt[-8:], r.keyword): r.keyword_count
+            for r in ar.keyword_summary_in_arrival_order(pages, lexicon).collect() if r.keyword != "y"}
+    assert got == want
+    assert got[("00:00:10", "手机")] == 2 and ("00:00:00", "tcl") in got
