@@ -7,7 +7,7 @@ schema; text that is not exactly one JSON object is dirty and kept verbatim.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,12 +60,14 @@ _LOG_ROW = T.StructType([
 ])
 
 
-def parse_app_logs(msgs: DataFrame) -> DataFrame:
+def parse_app_logs(msgs: DataFrame, share: bool = False) -> DataFrame:
     """Typed behaviour records, one per first delivery of a JSON-object message.
 
     Records leave through ``inline`` (a generator) so that later filters on
     their fields read the parsed columns rather than re-running the JSON
-    parser inside each filter.
+    parser inside each filter.  ``share`` passes the records through a
+    shuffle keyed by message id (a window on it) that every branch of a plan
+    reuses, so a plan with several branches parses each message once.
     """
     rec = F.col("rec")
     staged = _parsed(msgs).select("msg_id", "arrival_ts", "is_object", "rec",
@@ -78,7 +80,11 @@ def parse_app_logs(msgs: DataFrame) -> DataFrame:
         rec["displays"].alias("displays"), rec["actions"].alias("actions"),
         F.col("ts"), F.timestamp_millis(F.col("ts")).alias("event_time"))
     rows = F.when(F.col("is_object"), F.array(row)).otherwise(F.array().cast(T.ArrayType(_LOG_ROW)))
-    return staged.select(F.inline(rows))
+    records = staged.select(F.inline(rows))
+    if share:
+        w = Window.partitionBy("msg_id").orderBy("msg_id")
+        records = records.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+    return records
 
 
 def dirty_app_logs(msgs: DataFrame) -> DataFrame:

@@ -16,10 +16,14 @@ from shoplake.session import configure
 from shoplake.sources import topics
 
 
-def app_logs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Parsed app log records (first deliveries of JSON objects)."""
+def app_logs(spark: SparkSession, source_dir: str, shared: bool = True) -> DataFrame:
+    """Parsed app log records (first deliveries of JSON objects).
+
+    ``shared`` (the default) makes every branch of a plan reuse one parse of
+    the topic; single-branch plans pass False to skip that shuffle.
+    """
     configure(spark)
-    return lg.parse_app_logs(topics.read_app_logs(spark, source_dir))
+    return lg.parse_app_logs(topics.read_app_logs(spark, source_dir), share=shared)
 
 
 def repaired_logs(spark: SparkSession, source_dir: str) -> DataFrame:
