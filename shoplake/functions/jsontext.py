@@ -51,7 +51,8 @@ def quote_decimals(value: Column) -> Column:
     them first, in one pass with a constant pattern, makes the reader keep
     the digits exactly as written; integers, strings and nulls are untouched.
     """
-    return F.regexp_replace(value, _DECIMAL_VALUE, '$1"$2"')
+    maybe = value.rlike('":\\s*-?[0-9]+[.eE]')
+    return F.when(maybe, F.regexp_replace(value, _DECIMAL_VALUE, '$1"$2"')).otherwise(value)
 
 
 def integer_text(text: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.functions.jsontext import integer_text, is_json_object, parse_object
+from shoplake.functions.jsontext import integer_text, is_json_object, parse_object, quote_decimals
 from shoplake.operators.changes import first_deliveries
 
 STR = T.StringType()
@@ -43,7 +43,7 @@ def _typed_common(common: Column) -> Column:
 
 def _parsed(msgs: DataFrame) -> DataFrame:
     value = F.col("value")
-    parsed = parse_object(value, _RAW_LOG_SCHEMA)
+    parsed = parse_object(quote_decimals(value), _RAW_LOG_SCHEMA)
     return (first_deliveries(msgs)
             .select("msg_id", "arrival_ts", "value", parsed.alias("rec"))
             .withColumn("is_object", is_json_object(value, F.col("rec"))))

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from shoplake.functions.jsontext import integer_text, is_json_object, parse_object
+from shoplake.functions.jsontext import integer_text, is_json_object, parse_object, quote_decimals
 from shoplake.functions.text import keyword_pattern, nfkc_lower, tokens
 from shoplake.functions.timefmt import tumbling, window_labels
 from shoplake.operators import changes as ch
@@ -46,7 +46,7 @@ def enable_rocksdb_state(spark: SparkSession) -> None:
 
 def parse_log_stream(topic: DataFrame) -> DataFrame:
     """Log records of a topic stream: JSON objects only, typed as in the batch parser."""
-    rec = parse_object(F.col("value"), lg._RAW_LOG_SCHEMA)
+    rec = parse_object(quote_decimals(F.col("value")), lg._RAW_LOG_SCHEMA)
     staged = topic.where(F.col("value").isNotNull()).select("msg_id", "arrival_ts", "value", rec.alias("rec"))
     rec = F.col("rec")
     ts = integer_text(rec["ts"])
