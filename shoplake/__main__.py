@@ -8,7 +8,7 @@ from __future__ import annotations
 import argparse
 
 from shoplake.plans.jobs import JOBS
-from shoplake.session import build_session
+from shoplake.session import build_session, checkpoint_dir
 
 
 def main() -> None:
@@ -22,7 +22,6 @@ def main() -> None:
     args = parser.parse_args()
     spark = build_session(args.master)
     if args.checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        from shoplake.session import checkpoint_dir
         checkpoint_dir(spark, args.checkpoint_dir)
     names = sorted(JOBS) if args.job == "all" else [args.job]
     for name in names:

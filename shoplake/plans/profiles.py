@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.operators import logs as lg
 from shoplake.operators import profiles as pf
 from shoplake.plans import sources
 
 
 def _pages_with_arrival(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shoplake.operators import logs as lg
+    """Page records that keep the broker arrival time of their message."""
     logs = lg.with_repaired_new_flag(sources.app_logs(spark, source_dir))
     return logs.where(F.col("start").isNull())
 

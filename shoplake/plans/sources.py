@@ -9,6 +9,7 @@ identical shuffles inside it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.operators import changes as ch
 from shoplake.operators import logs as lg
@@ -53,7 +54,7 @@ def config_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def word_list(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    from pyspark.sql import functions as F
+    """One named word list (``banned``, ``sensitive`` or ``segment``)."""
     return topics.read_word_lists(spark, source_dir).where(F.col("list_name") == name)
 
 

@@ -121,3 +121,13 @@ def test_late_rows_dropped_in_arrival_order(spark):
     pages = lg.page_logs(lg.with_repaired_new_flag(_logs(spark, values)))
     rows = {r.stt[-8:]: r.pv_ct for r in ar.traffic_summary_in_arrival_order(pages).collect()}
     assert rows == {"00:00:20": 2, "00:01:40": 1}
+
+
+def test_log_maps_keep_number_text(spark):
+    import json
+    # made-up launch record with decimal values written with trailing zeros
+    rec = json.loads(log("m1", ms(1), start={"entry": "icon"}))
+    text = json.dumps(rec)[:-1] + ', "err": {"code": 1.50, "msg": "x\\":2.50"}, "page": {"during_time": 12.5}}'
+    row = lg.parse_app_logs(topic(spark, [text])).first()
+    assert row.err == {"code": "1.50", "msg": 'x":2.50'}
+    assert row.page.during_time is None
