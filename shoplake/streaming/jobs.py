@@ -60,7 +60,8 @@ def parse_log_stream(topic: DataFrame) -> DataFrame:
 
 def first_of_day_processor(window_ms: int, delay_ms: int, order_col: str, time_col: str) -> StatefulProcessor:
     """A processor that, per key, drops rows whose window has closed and flags
-    (``is_first`` = 1) the first arrival of each UTC day.
+    (``is_first`` = 1) the first arrival of each UTC day; ``prev_day`` is the
+    key's previously flagged day (for returning-user tests).
 
     State: the last date flagged for the key (one value per key).  The class
     is local so executors receive it by value and need only pandas.
@@ -81,11 +82,13 @@ def first_of_day_processor(window_ms: int, delay_ms: int, order_col: str, time_c
                 if high_water is not None:
                     ends = (times.astype("int64") // 1_000_000 // window_ms + 1) * window_ms
                     pdf, times = pdf.loc[ends.values > high_water], times.loc[ends.values > high_water]
-                flags = []
+                flags, prevs = [], []
                 for day in times.dt.strftime("%Y-%m-%d"):
+                    prevs.append(last)
                     flags.append(1 if day != last else 0)
                     last = day
-                out.append(pdf.assign(is_first=pd.Series(flags, index=pdf.index, dtype="int32")))
+                out.append(pdf.assign(is_first=pd.Series(flags, index=pdf.index, dtype="int32"),
+                                      prev_day=pd.Series(prevs, index=pdf.index, dtype="object")))
             if last is not None:
                 self.last.update((last,))
             if out:
@@ -99,7 +102,8 @@ def first_of_day_processor(window_ms: int, delay_ms: int, order_col: str, time_c
 
 def _flag_first(df: DataFrame, key: str, window_seconds: int, order_col: str, time_col: str) -> DataFrame:
     """``df`` (watermarked on ``time_col`` with a delay of one window) with ``is_first``."""
-    schema = T.StructType(list(df.schema.fields) + [T.StructField("is_first", T.IntegerType())])
+    schema = T.StructType(list(df.schema.fields) + [T.StructField("is_first", T.IntegerType()),
+                                                    T.StructField("prev_day", T.StringType())])
     return (df.groupBy(key)
             .transformWithStateInPandas(
                 first_of_day_processor(window_seconds * 1000, window_seconds * 1000, order_col, time_col),
@@ -137,6 +141,24 @@ def traffic_summary_stream(topic: DataFrame, out_dir: str, checkpoint: str, seco
     return _write_summary(out, out_dir, checkpoint, trigger)
 
 
+def login_summary_stream(topic: DataFrame, out_dir: str, checkpoint: str, seconds: int = 10,
+                         back_days: int = 8, trigger: dict | None = None) -> StreamingQuery:
+    """Unique and returning logged-in users per window, decided in arrival order."""
+    uid, last = F.col("common.uid"), F.col("page.last_page_id")
+    logins = (parse_log_stream(topic)
+              .where(F.col("start").isNull() & F.col("ts").isNotNull() & uid.isNotNull() & (uid != "")
+                     & (last.isNull() | (last == "") | (last == "login")))
+              .select("msg_id", uid.alias("uid"), "event_time", "value"))
+    logins = logins.withWatermark("event_time", f"{seconds} seconds").dropDuplicatesWithinWatermark(["value"])
+    kept = _flag_first(logins.drop("value"), "uid", seconds, "msg_id", "event_time").where(F.col("is_first") == 1)
+    back = F.when(F.col("prev_day").isNotNull()
+                  & (F.datediff(F.to_date("event_time"), F.to_date("prev_day")) >= back_days), 1).otherwise(0)
+    agg = (kept.withColumn("back_ct", back)
+           .groupBy(tumbling(F.col("event_time"), seconds).alias("w"))
+           .agg(F.sum("back_ct").cast("bigint").alias("back_ct"), F.count(F.lit(1)).alias("uu_ct")))
+    return _write_summary(agg.select(*window_labels(F.col("w")), "back_ct", "uu_ct"), out_dir, checkpoint, trigger)
+
+
 def keyword_summary_stream(topic: DataFrame, lexicon: list[str], out_dir: str, checkpoint: str,
                            seconds: int = 10, delay_seconds: int = 3, trigger: dict | None = None) -> StreamingQuery:
     """Keyword counts per window with a watermark delay; keywords of closed windows are dropped."""

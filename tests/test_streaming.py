@@ -87,3 +87,28 @@ def test_keyword_stream_resumes_from_checkpoint(spark, tmp_path):
             for r in ar.keyword_summary_in_arrival_order(pages, lexicon).collect() if r.keyword != "y"}
     assert got == want
     assert got[("00:00:10", "手机")] == 2 and ("00:00:00", "tcl") in got
+
+
+def test_login_stream_matches_arrival_order_replay(spark, tmp_path):
+    jobs.enable_rocksdb_state(spark)
+    day = 86_400
+    values = [
+        log("m1", ms(5), uid="u1", page={"page_id": "home"}),
+        log("m1", ms(6), uid="u1", page={"page_id": "home", "last_page_id": "login"}),
+        log("m2", ms(8 * day + 5), uid="u1", page={"page_id": "home"}),           # returning after 8 days
+        log("m2", ms(8 * day + 1), uid="u2", page={"page_id": "home"}),           # earlier time, but its window is still open
+        log("m3", ms(3), uid="u3", page={"page_id": "home"}),                     # late: window closed
+        log("m2", ms(9 * day), uid="u2", page={"page_id": "home", "last_page_id": "cart"}),
+        log("zz", ms(30 * day), uid="zz", page={"page_id": "home"}),
+    ]
+    src = str(tmp_path / "topic")
+    _land_one_per_file(values, src)
+    stream = read_topic_stream(spark, src, APP_LOG_SCHEMA, max_files_per_trigger=1)
+    out = str(tmp_path / "out")
+    jobs.login_summary_stream(stream, out, str(tmp_path / "cp")).awaitTermination(600)
+    got = {r.stt: (r.back_ct, r.uu_ct) for r in spark.read.parquet(out).collect()}
+    pages = lg.page_logs(lg.parse_app_logs(topic(spark, values)))
+    want = {r.stt: (r.back_ct, r.uu_ct) for r in ar.login_summary_in_arrival_order(pages).collect()}
+    want.pop(max(want))
+    assert got == want
+    assert sum(b for b, _ in got.values()) == 1
