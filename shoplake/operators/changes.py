@@ -17,6 +17,8 @@ so "column c changed" tests read ``array_contains(changed, c)``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,7 +108,8 @@ def change_quarantine(msgs: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def decode_changes(msgs: DataFrame, deduplicate: bool = True, share: bool = False) -> DataFrame:
+def decode_changes(msgs: DataFrame, deduplicate: bool = True, share: bool = False,
+                   tables: tuple[str, ...] | None = None) -> DataFrame:
     """Readable change messages as canonical change rows.
 
     Redeliveries are skipped (``deduplicate``), unreadable messages are left
@@ -117,11 +120,19 @@ def decode_changes(msgs: DataFrame, deduplicate: bool = True, share: bool = Fals
     it), which every table branch of the plan then reuses, so the feed is
     parsed once per plan instead of once per branch.
 
+    ``tables`` limits decoding to messages that can belong to those source
+    tables: a message of table ``t`` always contains the JSON string ``"t"``,
+    so a plain substring test (a superset, checked again after decoding)
+    skips parsing every other message.
+
     The decoded row leaves through ``inline`` (a generator).  Filters on its
     columns cannot be pushed below a generator, so downstream selections
     (``table = 'order_detail'``, key tests on the images) read the decoded
     columns instead of re-running the JSON decoding inside every filter.
     """
+    if tables:
+        mentions = [F.col("value").contains(f'"{t}"') for t in tables]
+        msgs = msgs.where(reduce(lambda a, b: a | b, mentions))
     base = first_deliveries(msgs) if deduplicate else msgs.where(F.col("value").isNotNull())
     value = F.col("value")
     staged = (base.select("msg_id", "arrival_ts", "value", _envelope(value).alias("env"))

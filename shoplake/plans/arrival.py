@@ -28,7 +28,7 @@ def login_window_summary_stream(spark: SparkSession, source_dir: str, seconds: i
 
 def cart_add_uu_window_summary_stream(spark: SparkSession, source_dir: str, seconds: int = 2) -> DataFrame:
     """Daily first cart-adding users per window, late rows dropped, firsts by arrival."""
-    adds = td.cart_add_fact(sources.db_changes(spark, source_dir))
+    adds = td.cart_add_fact(sources.db_changes(spark, source_dir, tables=("cart_info",)))
     return ar.cart_add_summary_in_arrival_order(adds, seconds)
 
 

@@ -54,7 +54,7 @@ def run_trade_facts(spark: SparkSession, source_dir: str, out_dir: str) -> None:
              "comment": trade.comment_fact, "cart_add": trade.cart_add_fact}
     for name, plan in facts.items():
         sinks.append_keyed(plan(spark, source_dir), _out(out_dir, f"dwd_{name}"))
-    changes = sources.db_changes(spark, source_dir)
+    changes = sources.db_changes(spark, source_dir, tables=("cart_info",))
     apply_cart_rows(spark, td.cart_rows(changes), out_dir)
 
 

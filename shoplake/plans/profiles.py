@@ -46,9 +46,12 @@ def user_profile_snapshots_arrival(spark: SparkSession, source_dir: str, minutes
     return pf.user_profile_snapshots(profile, minutes, time_col="arrival_ts", order=["msg_id"])
 
 
+CATEGORY_TABLES = ("base_category1", "base_category2", "base_category3")
+
+
 def category_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Level-3 categories with their level-2 and level-1 names."""
-    return pf.category_hierarchy(sources.db_changes(spark, source_dir))
+    return pf.category_hierarchy(sources.db_changes(spark, source_dir, tables=CATEGORY_TABLES))
 
 
 def classify_search(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -37,14 +37,16 @@ def pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return lg.page_logs(repaired_logs(spark, source_dir))
 
 
-def db_changes(spark: SparkSession, source_dir: str, shared: bool = True) -> DataFrame:
+def db_changes(spark: SparkSession, source_dir: str, shared: bool = True,
+               tables: tuple[str, ...] | None = None) -> DataFrame:
     """Decoded shop-database changes (redeliveries skipped, bad messages left out).
 
     ``shared`` (the default) makes every table branch of a plan reuse one
     decoding of the feed; single-branch plans pass False to skip that shuffle.
+    ``tables`` decodes only messages that can belong to those tables.
     """
     configure(spark)
-    return ch.decode_changes(topics.read_db_changes(spark, source_dir), share=shared)
+    return ch.decode_changes(topics.read_db_changes(spark, source_dir), share=shared, tables=tables)
 
 
 def config_changes(spark: SparkSession, source_dir: str) -> DataFrame:
