@@ -1 +1 @@
-"""operators"""
+"""DataFrame to DataFrame building blocks of the warehouse layers."""

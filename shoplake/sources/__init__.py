@@ -1 +1 @@
-"""sources"""
+"""Readers of the raw topics and lookup tables, and the warehouse sinks."""
