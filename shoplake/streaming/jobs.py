@@ -200,17 +200,32 @@ def cart_add_summary_stream(topic: DataFrame, out_dir: str, checkpoint: str, sec
     return _write_summary(agg.select(*window_labels(F.col("w")), "cart_add_uu_ct"), out_dir, checkpoint, trigger)
 
 
-def land_changes_stream(topic: DataFrame, out_dir: str, quarantine_dir: str, checkpoint: str,
+def land_changes_stream(topic: DataFrame, out_dir: str, checkpoint: str, redelivery_window: str = "1 day",
                         trigger: dict | None = None) -> StreamingQuery:
-    """Land the change topic: decoded changes partitioned by table, unreadable
-    messages to a quarantine folder.  Each micro-batch is written under its
-    batch id, so a batch replayed after a failure replaces its own output."""
+    """Land the change topic as decoded changes partitioned by table.
+
+    Redelivered copies (same text) are skipped across micro-batches while
+    they arrive within ``redelivery_window`` of the first copy (state is kept
+    that long, on arrival time).  Each micro-batch is written under its batch
+    id, so a batch replayed after a failure replaces its own output.
+    """
+    first_copies = (topic.where(F.col("value").isNotNull())
+                    .withWatermark("arrival_ts", redelivery_window)
+                    .dropDuplicatesWithinWatermark(["value"]))
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = ch.decode_changes(batch, deduplicate=True)
         (decoded.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "table").parquet(out_dir))
-        (ch.change_quarantine(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine_dir))
 
-    writer = topic.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = first_copies.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def quarantine_stream(topic: DataFrame, out_dir: str, checkpoint: str,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Every change message that cannot be decoded, text unchanged (each copy listed)."""
+    bad = ch.change_quarantine(topic)
+    writer = (bad.writeStream.outputMode("append").format("parquet").option("path", out_dir)
+              .option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"availableNow": True})).start()

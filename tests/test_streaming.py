@@ -119,7 +119,7 @@ def test_change_landing_stream_writes_changes_and_quarantine(spark, tmp_path):
     from shoplake.sources.topics import CHANGE_TOPIC_SCHEMA
     good = env_a("sku_info", "c", {"id": 1, "price": "9.90"}, ts_ms=ms(1))
     values = [good, env_b("cart_info", "insert", {"id": 2, "sku_num": 1}, ts=ms(2) // 1000),
-              '{"before":null', good]                      # broken text, then a redelivery (made up)
+              '{"before":null', good, '{"before":null']   # broken text and redeliveries (made up)
     folder = str(tmp_path / "topic")
     os.makedirs(folder)
     for i, v in enumerate(values):
@@ -128,10 +128,13 @@ def test_change_landing_stream_writes_changes_and_quarantine(spark, tmp_path):
                                  "arrival_ts": pa.array([dt.datetime(2026, 3, 2)], pa.timestamp("us", tz="UTC")),
                                  "value": pa.array([v], pa.string())}), path)
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
-    stream = read_topic_stream(spark, folder, CHANGE_TOPIC_SCHEMA, max_files_per_trigger=10)
+    def stream():
+        return read_topic_stream(spark, folder, CHANGE_TOPIC_SCHEMA, max_files_per_trigger=1)
+
     out, bad = str(tmp_path / "changes"), str(tmp_path / "quarantine")
-    jobs.land_changes_stream(stream, out, bad, str(tmp_path / "cp")).awaitTermination(600)
+    jobs.land_changes_stream(stream(), out, str(tmp_path / "cp1")).awaitTermination(600)
+    jobs.quarantine_stream(stream(), bad, str(tmp_path / "cp2")).awaitTermination(600)
     landed = spark.read.parquet(out)
-    assert sorted(r.table for r in landed.collect()) == ["cart_info", "sku_info"]
+    assert sorted(r.table for r in landed.collect()) == ["cart_info", "sku_info"]   # copy in a later batch skipped
     assert landed.where("table = 'sku_info'").first().after["price"] == "9.90"
-    assert [r.msg_id for r in spark.read.parquet(bad).collect()] == [3]
+    assert sorted(r.msg_id for r in spark.read.parquet(bad).collect()) == [3, 5]
