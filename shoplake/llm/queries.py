@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import packing, quality, urls, warc
+from shoplake.llm import neardup, packing, quality, urls, warc
 from shoplake.llm.scratch import new_folder
 from shoplake.llm.tokens import default_ranks
 
@@ -56,3 +56,8 @@ def page_archive_records(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = new_folder(spark, "archives")
     warc.write_archives(_table(spark, source_dir, "pages"), folder)
     return warc.read_archives(spark, folder).drop("payload")
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group documents that share four fifths of their four-word shingles."""
+    return neardup.near_duplicates(_table(spark, source_dir, "documents"), width=4)

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 SLICE_BYTES = 12 << 20
 
@@ -28,9 +27,20 @@ class Words:
         return hash_strings(self.vocabulary)
 
 
-def hash_strings(values: pa.Array) -> np.ndarray:
-    digest = xxhash.xxh3_64_intdigest
-    return np.fromiter((digest(v) for v in values.to_pylist()), np.uint64, len(values))
+def hash_strings(values: pa.StringArray) -> np.ndarray:
+    """A 64-bit hash of each string: the sum of its scrambled (position, byte) pairs."""
+    offsets = np.frombuffer(values.buffers()[1], np.int32)[values.offset:values.offset + len(values) + 1]
+    lengths = np.diff(offsets).astype(np.int64)
+    data = np.frombuffer(values.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    position = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix((position * 256 + data + 1).astype(np.uint64)))])
+    ends = np.cumsum(lengths)
+    return mix(sums[ends] - sums[ends - lengths] + lengths.astype(np.uint64))
+
+
+def joined(values: pa.StringArray, separator: str) -> str:
+    """All strings as one."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values), separator)[0].as_py()
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
@@ -103,10 +113,11 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
 
 def char_ngrams(strings: pa.Array, sizes: tuple[int, ...], buckets: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Hashed character n-grams of ``<string>``: a bucket for each, and the string it is from."""
-    values = strings.to_pylist()
-    chars = np.frombuffer("".join(f"<{v}>" for v in values).encode("utf-32-le", "surrogatepass"), np.uint32)
-    lengths = np.fromiter(map(len, values), np.int64, len(values)) + 2
-    owner = np.repeat(np.arange(len(values)), lengths)
+    if not len(strings):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    chars = np.frombuffer(f"<{joined(strings, '><')}>".encode("utf-32-le"), np.uint32)
+    lengths = pc.utf8_length(strings).to_numpy(zero_copy_only=False).astype(np.int64) + 2
+    owner = np.repeat(np.arange(len(strings)), lengths)
     left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(chars))  # characters up to the string's end
     rolling = np.full(len(chars), seed + 1, np.uint64)
     found, owners = [], []
@@ -119,6 +130,4 @@ def char_ngrams(strings: pa.Array, sizes: tuple[int, ...], buckets: int, seed: i
             inside = left[:upto] >= n
             found.append(mix(rolling[inside]) % np.uint64(buckets))
             owners.append(owner[:upto][inside])
-    if not found:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
     return np.concatenate(found).astype(np.int64), np.concatenate(owners)

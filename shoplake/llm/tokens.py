@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from shoplake.llm.textwords import joined
+
 # How the vocabulary's texts are cut before merging: contractions, words,
 # numbers and signs with one leading space, and white space.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -47,8 +49,7 @@ class WordTokenizer:
         encoded alone, as it would join the next word's space.
         """
         alone = pc.match_substring_regex(words, _OPEN_END).to_numpy(zero_copy_only=False)
-        joined = words.filter(pa.array(~alone)).to_pylist()
-        ids = np.array(self._encode(" " + " ".join(joined)) if joined else [], np.uint32)
+        ids = np.array([] if alone.all() else self._encode(" " + joined(words.filter(pa.array(~alone)), " ")), np.uint32)
         begins = np.flatnonzero(self._spaced[ids])
         single = [self._encode(" " + word) for word in words.filter(pa.array(alone)).to_pylist()]
         lengths = np.zeros(len(words), np.int64)
