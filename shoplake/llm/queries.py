@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import neardup, packing, quality, urls, warc
+from shoplake.llm import embeddings, katz, neardup, packing, quality, urls, warc
 from shoplake.llm.scratch import new_folder
 from shoplake.llm.tokens import default_ranks
 
@@ -61,3 +61,17 @@ def page_archive_records(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group documents that share four fifths of their four-word shingles."""
     return neardup.near_duplicates(_table(spark, source_dir, "documents"), width=4)
+
+
+def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group vectors with a cosine of at least 0.95."""
+    return embeddings.near_duplicate_vectors(_table(spark, source_dir, "embeddings"))
+
+
+def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document with a model of four fifths of them."""
+    documents = _table(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_crc32_modulo("doc_id", 5) == 1, F.lit(False))
+    model = katz.train(documents.where(~held_out))
+    return katz.score_texts(documents, model).withColumns(
+        {"held_out": held_out, "train_tokens": F.lit(model.train_tokens).cast("long")})
