@@ -124,7 +124,7 @@ def train_from_labels(documents: DataFrame, labels: DataFrame, max_per_label: in
     sample = F.broadcast(first[0].union(first[1]))  # 2 * max_per_label narrow rows at most
     rows = document_features(documents.select("doc_id", "text").join(sample, "doc_id").select("quality", "text"))
     examples = [(row.quality, np.frombuffer(row.buckets, "<i4"), np.frombuffer(row.weights, "<f4"))
-                for row in rows.toLocalIterator()]
+                for row in rows.collect()]
     examples.sort(key=lambda e: (e[0], e[1].tobytes()))
     return train(examples)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import embeddings, katz, neardup, packing, quality, urls, warc
+from shoplake.llm import decontamination, embeddings, katz, neardup, packing, quality, urls, warc
 from shoplake.llm.scratch import new_folder
 from shoplake.llm.tokens import default_ranks
 
@@ -75,3 +75,10 @@ def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
     model = katz.train(documents.where(~held_out))
     return katz.score_texts(documents, model).withColumns(
         {"held_out": held_out, "train_tokens": F.lit(model.train_tokens).cast("long")})
+
+
+def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold a benchmark passage, verbatim or reworded."""
+    documents = _table(spark, source_dir, "documents")
+    index = decontamination.build_index(documents, _table(spark, source_dir, "benchmark"))
+    return decontamination.find_contaminated(documents, index)

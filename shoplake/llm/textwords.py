@@ -131,3 +131,11 @@ def char_ngrams(strings: pa.Array, sizes: tuple[int, ...], buckets: int, seed: i
             found.append(mix(rolling[inside]) % np.uint64(buckets))
             owners.append(owner[:upto][inside])
     return np.concatenate(found).astype(np.int64), np.concatenate(owners)
+
+
+PUNCTUATION = ".,;:!?\"'()[]{}<>|*#$%&-_…“”‘’«»¿¡"
+
+
+def normal_words(vocabulary: pa.StringArray) -> pa.StringArray:
+    """Words in lower case without signs at their ends."""
+    return pc.utf8_trim(pc.utf8_lower(vocabulary), characters=PUNCTUATION)
