@@ -281,3 +281,15 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80,
     component = F.coalesce("component_id", "doc_id")
     return labelled.select("doc_id", "n_shingles", component.alias("component_id"),
                            F.col("doc_id").eqNullSafe(component).alias("kept"))
+
+
+def without_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group, with all its columns; of equal rows one stays."""
+    found = near_duplicates(documents, width, percent)
+    ids = stored(found.groupBy("doc_id").agg(F.count("*").alias("n"), F.max("kept").alias("kept")), "kept-ids")
+    rest = documents.join(ids.where("not kept").select("doc_id"), "doc_id", "left_anti")
+    repeated = ids.where("kept and n > 1").select("doc_id")
+    single = rest.join(repeated, "doc_id", "left_anti")
+    doubled = documents.join(repeated, documents["doc_id"].eqNullSafe(repeated["doc_id"]), "left_semi")
+    named = doubled.where("doc_id is not null").dropDuplicates(["doc_id", "text"])
+    return single.select(documents.columns).union(named.select(documents.columns))

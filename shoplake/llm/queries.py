@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import decontamination, embeddings, katz, neardup, packing, quality, urls, warc
+from shoplake.llm import decontamination, embeddings, katz, neardup, packing, privacy, quality, urls, warc
 from shoplake.llm.scratch import new_folder
 from shoplake.llm.tokens import default_ranks
 
@@ -82,3 +82,17 @@ def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     documents = _table(spark, source_dir, "documents")
     index = decontamination.build_index(documents, _table(spark, source_dir, "benchmark"))
     return decontamination.find_contaminated(documents, index)
+
+
+def private_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document: counts, and spans as ``kind:start:end`` in code points."""
+    found = privacy.with_private_spans(_table(spark, source_dir, "documents").select("doc_id", "text"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in privacy.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(of(*privacy.KINDS)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
