@@ -91,7 +91,7 @@ def signatures(documents: DataFrame, width: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_id`` (a hash of the set, null if empty) and ``bands``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, max_bytes=6 << 20):
+        for part in text_slices(batches, max_bytes=3 << 20):
             sets = shingle_sets(part.column("text"), width)
             sizes = np.array([len(s) for s in sets], np.int64)
             some = np.flatnonzero(sizes)

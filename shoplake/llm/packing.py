@@ -150,7 +150,7 @@ def fill_windows(pieces: list[np.ndarray], idf: np.ndarray, window: int,
 
 
 def pack_documents(documents: DataFrame, ranks_path: str, window: int = 2048,
-                   shard_tokens: int = 6_000_000, end_id: int = END_ID) -> DataFrame:
+                   shard_tokens: int = 2_000_000, end_id: int = END_ID) -> DataFrame:
     """One row per piece of a document with its place in a sequence of ``window`` tokens.
 
     ``ids`` holds the piece's token ids (little-endian, 32 bits); reading a
