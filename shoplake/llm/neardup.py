@@ -286,10 +286,12 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80,
 def without_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group, with all its columns; of equal rows one stays."""
     found = near_duplicates(documents, width, percent)
-    ids = stored(found.groupBy("doc_id").agg(F.count("*").alias("n"), F.max("kept").alias("kept")), "kept-ids")
-    rest = documents.join(ids.where("not kept").select("doc_id"), "doc_id", "left_anti")
-    repeated = ids.where("kept and n > 1").select("doc_id")
-    single = rest.join(repeated, "doc_id", "left_anti")
-    doubled = documents.join(repeated, documents["doc_id"].eqNullSafe(repeated["doc_id"]), "left_semi")
-    named = doubled.where("doc_id is not null").dropDuplicates(["doc_id", "text"])
-    return single.select(documents.columns).union(named.select(documents.columns))
+    ids = stored(found.groupBy("doc_id").agg(F.count("*").alias("n"), F.max("kept").alias("kept"))
+                 .where("n > 1 or not kept"), "dropped-ids")
+    # The list grows with the corpus, so it is never broadcast; the texts move once.
+    single = documents.join(ids.select("doc_id").hint("shuffle_hash"), "doc_id", "left_anti").select(documents.columns)
+    repeated = ids.where("kept and doc_id is not null").select("doc_id")
+    if repeated.isEmpty():
+        return single
+    doubled = documents.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.union(doubled.select(documents.columns))
