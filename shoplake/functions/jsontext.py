@@ -3,8 +3,8 @@
 Spark's JSON reader is used for all structure.  Two gaps are closed here with
 plain column expressions so the work stays in the JVM:
 
-* the reader accepts text after a complete object (``{"a":1} x``), so an
-  object must also end with ``}``;
+* the reader accepts text after a complete object (``{"a":1} x``), so the text
+  must also be one element of an array;
 * the reader re-renders unquoted decimals (``10.50`` becomes ``10.5``, large
   ones go to exponent form); :func:`quote_decimals` makes it keep the digits
   as written.
@@ -23,9 +23,16 @@ def with_corrupt_field(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
 
 
+_STRICT = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parse_object(value: Column, schema: T.StructType) -> Column:
-    """``from_json`` that keeps the raw text of unreadable input in ``_corrupt_record``."""
-    return F.from_json(value, with_corrupt_field(schema), {"columnNameOfCorruptRecord": CORRUPT})
+    """``from_json`` that keeps the raw text of unreadable input in ``_corrupt_record``.
+
+    Parts of another type than the schema's are null; their record counts as
+    unreadable there, though :func:`is_json_object` accepts it.
+    """
+    return F.from_json(value, with_corrupt_field(schema), _STRICT)
 
 
 def is_json_object(value: Column, parsed: Column) -> Column:
@@ -34,8 +41,9 @@ def is_json_object(value: Column, parsed: Column) -> Column:
     Arrays, scalars, ``null``, empty text, broken JSON, a leading byte-order
     mark and trailing text after the object are all rejected.
     """
-    return (parsed.isNotNull() & parsed[CORRUPT].isNull()
-            & F.rtrim(value).endswith("}") & F.ltrim(value).startswith("{"))
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == 2
+    readable = F.try_parse_json(value).isNotNull()  # asked only where a part has another type
+    return F.coalesce(value.rlike(r"^\s*\{") & alone & (parsed[CORRUPT].isNull() | readable), F.lit(False))
 
 
 # An unquoted JSON number with a fraction or an exponent, as the value of a

@@ -143,9 +143,6 @@ def _numeric_first(id_col: Column) -> Column:
     return F.struct(id_col.try_cast("bigint").alias("n"), id_col.alias("t"))
 
 
-MAX_LOOKUP_ENTRIES = 10_000
-
-
 def _name_lookup(hierarchy: DataFrame) -> DataFrame:
     """Level-3 name -> level-1 name; a name on several level-3 rows takes the highest id."""
     return (hierarchy.where(F.col("b3name").isNotNull()).groupBy("b3name")
@@ -158,43 +155,11 @@ def _search_lookup(compare: DataFrame) -> DataFrame:
             .agg(F.min_by("search_category", "id").alias("search_category")))
 
 
-def _small_map(df: DataFrame, limit: int = MAX_LOOKUP_ENTRIES) -> dict | None:
-    rows = df.limit(limit + 1).collect()
-    return None if len(rows) > limit else {r[0]: r[1] for r in rows}
-
-
-def _literal_map(entries: dict) -> Column:
-    if not entries:
-        return F.create_map().cast("map<string,string>")
-    return F.create_map(*[F.lit(x) for kv in sorted(entries.items()) for x in kv]).cast("map<string,string>")
-
-
-def classify_columns(search_item: Column, names: dict, searches: dict) -> tuple[Column, Column]:
-    """``b1_category`` and ``search_category`` of a comma-joined search list, as expressions."""
-    name_map, search_map = _literal_map(names), _literal_map(searches)
-    terms = F.array_sort(F.split(search_item, ","))
-    hit = F.try_element_at(F.filter(terms, lambda t: F.map_contains_key(name_map, t)), F.lit(1))
-    b1 = F.when(hit.isNotNull(), F.element_at(name_map, hit))
-    return b1, F.when(b1.isNotNull() & F.map_contains_key(search_map, F.coalesce(b1, F.lit(""))),
-                      F.element_at(search_map, F.coalesce(b1, F.lit(""))))
-
-
 def classify_search(snapshots: DataFrame, hierarchy: DataFrame, compare: DataFrame) -> DataFrame:
     """Level-1 category and search-interest category of each snapshot's searches.
 
-    Terms are taken in sorted order; the first naming a level-3 category
-    decides.  The catalogue and the category mapping are configuration-sized:
-    when both fit :data:`MAX_LOOKUP_ENTRIES` they become literal maps and the
-    classification is a projection; otherwise terms are exploded and joined.
+    Terms are taken in sorted order; the first naming a level-3 category decides.
     """
-    names, searches = _small_map(_name_lookup(hierarchy)), _small_map(_search_lookup(compare))
-    if names is not None and searches is not None:
-        b1, search = classify_columns(F.col("search_item"), names, searches)
-        return snapshots.select("uid", "stt", b1.alias("b1_category"), search.alias("search_category"))
-    return _classify_by_join(snapshots, hierarchy, compare)
-
-
-def _classify_by_join(snapshots: DataFrame, hierarchy: DataFrame, compare: DataFrame) -> DataFrame:
     names = _name_lookup(hierarchy)
     terms = snapshots.select("uid", "stt", F.posexplode(F.array_sort(F.split("search_item", ","))).alias("i", "term"))
     hits = (terms.join(names, terms["term"] == names["b3name"])
@@ -219,12 +184,7 @@ def search_scores(classified: DataFrame) -> DataFrame:
 
 def user_page_labels(snapshots: DataFrame, hierarchy: DataFrame, compare: DataFrame) -> DataFrame:
     """Snapshots with device scores, search classification and search scores."""
-    names, searches = _small_map(_name_lookup(hierarchy)), _small_map(_search_lookup(compare))
-    if names is not None and searches is not None:
-        b1, search = classify_columns(F.col("search_item"), names, searches)
-        df = snapshots.withColumn("b1_category", b1).withColumn("search_category", search)
-    else:
-        df = snapshots.join(_classify_by_join(snapshots, hierarchy, compare), ["uid", "stt"], "left")
+    df = snapshots.join(classify_search(snapshots, hierarchy, compare), ["uid", "stt"], "left")
     judge = F.substring_index(F.col("os"), ",", 1)
     return df.select(
         "uid", "stt", "edt", "pv", "os", "ch", "md", "ba", "search_item", judge.alias("judge_os"),

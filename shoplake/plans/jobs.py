@@ -36,24 +36,29 @@ def run_log_layer(spark: SparkSession, source_dir: str, out_dir: str) -> None:
 
 def run_change_landing(spark: SparkSession, source_dir: str, out_dir: str) -> None:
     """Decoded changes partitioned by table, and the quarantine of unreadable messages."""
-    sinks.write_routed(dimensions.land_change_feed(spark, source_dir), _out(out_dir, "changes"), "table")
+    sinks.replace_routed(dimensions.land_change_feed(spark, source_dir), _out(out_dir, "changes"), "table")
+    dimensions.latest_row_images(spark, source_dir).write.mode("overwrite").parquet(_out(out_dir, "latest_rows"))
     dimensions.change_feed_quarantine(spark, source_dir).write.mode("overwrite").parquet(
         _out(out_dir, "quarantine"))
 
 
 def run_dimensions(spark: SparkSession, source_dir: str, out_dir: str) -> None:
     """Every dimension table under the live rules, one folder per table."""
-    sinks.write_routed(dimensions.build_dimension_tables(spark, source_dir), _out(out_dir, "dim"))
-    sinks.write_routed(dimensions.route_fact_changes(spark, source_dir), _out(out_dir, "dwd_routed"))
+    sinks.replace_routed(dimensions.build_dimension_tables(spark, source_dir), _out(out_dir, "dim"))
+    sinks.replace_routed(dimensions.route_fact_changes(spark, source_dir), _out(out_dir, "dwd_routed"))
 
 
 def run_trade_facts(spark: SparkSession, source_dir: str, out_dir: str) -> None:
-    """Keyed trade facts (last version wins on read), the cart-add log and the cart state table."""
+    """Trade facts and the cart state table.
+
+    A fact is computed from the whole topic, so it replaces the one before: keys
+    that left it are gone, and a second run changes nothing.
+    """
     facts = {"order_detail": trade.order_detail_fact, "order_cancel": trade.order_cancel_fact,
              "payment_success": trade.payment_success_fact, "refund_payment": trade.refund_payment_fact,
              "comment": trade.comment_fact, "cart_add": trade.cart_add_fact}
     for name, plan in facts.items():
-        sinks.append_keyed(plan(spark, source_dir), _out(out_dir, f"dwd_{name}"))
+        plan(spark, source_dir).write.mode("overwrite").parquet(_out(out_dir, f"dwd_{name}"))
     changes = sources.db_changes(spark, source_dir, tables=("cart_info",))
     apply_cart_rows(spark, td.cart_rows(changes), out_dir)
 
@@ -96,7 +101,9 @@ def run_profiles(spark: SparkSession, source_dir: str, out_dir: str) -> None:
 
 
 def run_moderation(spark: SparkSession, source_dir: str, out_dir: str) -> None:
-    """Graded comments (every comment, clean or not)."""
+    """Comments with their orders, and graded comments (every comment, clean or not)."""
+    moderation.comments_with_orders(spark, source_dir).write.mode("overwrite").parquet(
+        _out(out_dir, "comments_with_orders"))
     moderation.comment_moderation(spark, source_dir).write.mode("overwrite").parquet(
         _out(out_dir, "comment_moderation"))
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 # Settings every job needs: UTC wall time for all date labels, adaptive
@@ -63,7 +61,6 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
         return current
     if fallback is None:
         raise RuntimeError("spark.checkpoint.dir is not set and no fallback folder was given")
-    os.makedirs(fallback, exist_ok=True)
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback

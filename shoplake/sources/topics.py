@@ -99,7 +99,8 @@ def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
     """Read a broker topic into the common ``msg_id, arrival_ts, msg_key, value`` shape.
 
     ``msg_id`` is the partition offset folded with the partition number so it
-    stays unique and increases with arrival within a partition.  Null values
+    stays unique (a topic has far fewer than 2^20 partitions) and increases
+    with arrival within a partition.  Null values
     (delete tombstones) are kept; decoders skip them.  Needs the Kafka
     connector on the classpath.
     """
@@ -111,7 +112,7 @@ def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
            .option("failOnDataLoss", "false")
            .load())
     return raw.selectExpr(
-        "offset * 1024 + partition AS msg_id",
+        "offset * 1048576 + partition AS msg_id",
         "timestamp AS arrival_ts",
         "CAST(key AS STRING) AS msg_key",
         "CAST(value AS STRING) AS value",

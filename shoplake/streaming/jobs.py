@@ -63,18 +63,21 @@ def first_of_day_processor(window_ms: int, delay_ms: int, order_col: str, time_c
     (``is_first`` = 1) the first arrival of each UTC day; ``prev_day`` is the
     key's previously flagged day (for returning-user tests).
 
-    State: the last date flagged for the key (one value per key).  The class
+    State: the dates flagged for the key that rows can still belong to, and the
+    last one flagged, so that rows around midnight in any order flag each day once.  The class
     is local so executors receive it by value and need only pandas.
     """
 
     class FirstOfDay(StatefulProcessor):
         def init(self, handle: StatefulProcessorHandle) -> None:
-            self.last = handle.getValueState("last_date", T.StructType([T.StructField("d", T.StringType())]))
+            self.days = handle.getValueState("flagged_days", T.StructType(
+                [T.StructField("last", T.StringType()), T.StructField("days", T.StringType())]))
 
         def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
             mark = timerValues.getCurrentWatermarkInMs()
             high_water = mark + delay_ms if mark > 0 else None
-            last = self.last.get()[0] if self.last.exists() else None
+            last, days = self.days.get() if self.days.exists() else (None, "")
+            flagged = set(days.split(",")) if days else set()
             out = []
             for pdf in rows:
                 pdf = pdf.sort_values(order_col)
@@ -85,12 +88,17 @@ def first_of_day_processor(window_ms: int, delay_ms: int, order_col: str, time_c
                 flags, prevs = [], []
                 for day in times.dt.strftime("%Y-%m-%d"):
                     prevs.append(last)
-                    flags.append(1 if day != last else 0)
-                    last = day
+                    flags.append(0 if day in flagged else 1)
+                    if day not in flagged:
+                        flagged.add(day)
+                        last = day
                 out.append(pdf.assign(is_first=pd.Series(flags, index=pdf.index, dtype="int32"),
                                       prev_day=pd.Series(prevs, index=pdf.index, dtype="object")))
             if last is not None:
-                self.last.update((last,))
+                if high_water is not None:  # rows of earlier days are dropped above
+                    oldest = pd.Timestamp(high_water - window_ms, unit="ms").strftime("%Y-%m-%d")
+                    flagged = {day for day in flagged if day >= oldest}
+                self.days.update((last, ",".join(sorted(flagged))))
             if out:
                 yield pd.concat(out)
 
@@ -145,11 +153,13 @@ def login_summary_stream(topic: DataFrame, out_dir: str, checkpoint: str, second
                          back_days: int = 8, trigger: dict | None = None) -> StreamingQuery:
     """Unique and returning logged-in users per window, decided in arrival order."""
     uid, last = F.col("common.uid"), F.col("page.last_page_id")
-    logins = (parse_log_stream(topic)
-              .where(F.col("start").isNull() & F.col("ts").isNotNull() & uid.isNotNull() & (uid != "")
-                     & (last.isNull() | (last == "") | (last == "login")))
-              .select("msg_id", uid.alias("uid"), "event_time", "value"))
-    logins = logins.withWatermark("event_time", f"{seconds} seconds").dropDuplicatesWithinWatermark(["value"])
+    is_login = uid.isNotNull() & (uid != "") & (last.isNull() | (last == "") | (last == "login"))
+    pages = (parse_log_stream(topic).where(F.col("start").isNull() & F.col("ts").isNotNull())
+             .select("msg_id", uid.alias("uid"), is_login.alias("is_login"), "event_time", "value")
+             .withWatermark("event_time", f"{seconds} seconds"))
+    # All pages move the watermark: a condition on the event time stays behind it.
+    logins = (pages.where(F.when(F.col("event_time").isNotNull(), F.col("is_login"))).drop("is_login")
+              .dropDuplicatesWithinWatermark(["value"]))
     kept = _flag_first(logins.drop("value"), "uid", seconds, "msg_id", "event_time").where(F.col("is_first") == 1)
     back = F.when(F.col("prev_day").isNotNull()
                   & (F.datediff(F.to_date("event_time"), F.to_date("prev_day")) >= back_days), 1).otherwise(0)
@@ -161,10 +171,14 @@ def login_summary_stream(topic: DataFrame, out_dir: str, checkpoint: str, second
 
 def keyword_summary_stream(topic: DataFrame, lexicon: list[str], out_dir: str, checkpoint: str,
                            seconds: int = 10, delay_seconds: int = 3, trigger: dict | None = None) -> StreamingQuery:
-    """Keyword counts per window with a watermark delay; keywords of closed windows are dropped."""
+    """Keyword counts per window; keywords of closed windows are dropped.
+
+    The watermark lies a window behind the delay, since Spark drops rows by their own
+    time: a keyword is kept as long as its window may be open.
+    """
     pattern = keyword_pattern(lexicon)
     pages = parse_log_stream(topic).where(F.col("start").isNull() & F.col("ts").isNotNull())
-    pages = pages.withWatermark("event_time", f"{delay_seconds} seconds").dropDuplicatesWithinWatermark(["value"])
+    pages = pages.withWatermark("event_time", f"{delay_seconds + seconds} seconds").dropDuplicatesWithinWatermark(["value"])
     kws = (search_phrases(pages)
            .select("event_time", F.explode(tokens(nfkc_lower(F.col("page.item")), pattern)).alias("keyword")))
     agg = (kws.groupBy(tumbling(F.col("event_time"), seconds).alias("w"), "keyword")
@@ -173,20 +187,6 @@ def keyword_summary_stream(topic: DataFrame, lexicon: list[str], out_dir: str, c
                           out_dir, checkpoint, trigger)
 
 
-def change_stream(topic: DataFrame, delay_seconds: int = 3) -> DataFrame:
-    """Decoded changes of a change-topic stream with a watermark on event time.
-
-    Redelivered copies are dropped while their event time is within the
-    watermark delay; later copies fall behind the watermark and are dropped
-    by every windowed or joined consumer.
-    """
-    decoded = ch.decode_changes(topic, deduplicate=False)
-    keyed = topic.select(F.col("msg_id").alias("_m"), "value")
-    return (decoded.join(keyed, decoded["seq"] == keyed["_m"]).drop("_m")
-            .withWatermark("event_time", f"{delay_seconds} seconds")
-            .dropDuplicatesWithinWatermark(["value"]).drop("value"))
-
-
 def cart_add_summary_stream(topic: DataFrame, out_dir: str, checkpoint: str, seconds: int = 2,
                             trigger: dict | None = None) -> StreamingQuery:
     """Daily first cart-adding users per window, appended as windows close."""
@@ -204,14 +204,15 @@ def land_changes_stream(topic: DataFrame, out_dir: str, checkpoint: str, redeliv
                         trigger: dict | None = None) -> StreamingQuery:
     """Land the change topic as decoded changes partitioned by table.
 
-    Redelivered copies (same text) are skipped across micro-batches while
-    they arrive within ``redelivery_window`` of the first copy (state is kept
-    that long, on arrival time).  Each micro-batch is written under its batch
+    Redelivered copies (same text) are skipped across micro-batches while they
+    are read within ``redelivery_window`` of the first copy.  That time is the job's
+    own clock, so a first delivery is landed however late it arrives.  Each micro-batch is written under its batch
     id, so a batch replayed after a failure replaces its own output.
     """
     first_copies = (topic.where(F.col("value").isNotNull())
-                    .withWatermark("arrival_ts", redelivery_window)
-                    .dropDuplicatesWithinWatermark(["value"]))
+                    .withColumns({"read_at": F.current_timestamp(), "digest": F.sha2("value", 256)})
+                    .withWatermark("read_at", redelivery_window)
+                    .dropDuplicatesWithinWatermark(["digest"]).drop("read_at", "digest"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = ch.decode_changes(batch, deduplicate=True)

@@ -138,15 +138,13 @@ def test_classify_search_first_sorted_term_wins(spark):
     assert got == {"s1": ("手机", "科技与数码"), "s2": (None, None), "s3": (None, None)}
 
 
-def test_classify_search_join_fallback_agrees(spark, monkeypatch):
+def test_classify_search_ties_and_missing_names(spark):
     hierarchy = spark.createDataFrame([("5", "手机", "x", "数码"), ("9", "手机", "x", "手机"), ("7", "耳机", "y", "家用电器")],
                                       "id string, b3name string, b2name string, b1name string")
     compare = spark.createDataFrame([(1, "手机", "科技与数码"), (2, "手机", "性价比"), (3, "家用电器", None)],
                                     "id bigint, category_name string, search_category string")
     snaps = spark.createDataFrame([("u", "s1", "耳机,手机"), ("u", "s2", "tv"), ("u", "s3", ""), ("u", "s4", "耳机"),
                                    ("u", "s5", None)], "uid string, stt string, search_item string")
-    fast = {tuple(r) for r in pf.classify_search(snaps, hierarchy, compare).collect()}
-    monkeypatch.setattr(pf, "MAX_LOOKUP_ENTRIES", 1)
-    slow = {tuple(r) for r in pf.classify_search(snaps, hierarchy, compare).collect()}
-    assert fast == slow
-    assert ("u", "s4", "家用电器", None) in fast
+    got = {tuple(r) for r in pf.classify_search(snaps, hierarchy, compare).collect()}
+    assert got == {("u", "s1", "手机", "科技与数码"), ("u", "s2", None, None), ("u", "s3", None, None),
+                   ("u", "s4", "家用电器", None), ("u", "s5", None, None)}
