@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.scratch import stored
@@ -144,21 +144,24 @@ def with_private_spans(documents: DataFrame) -> DataFrame:
     spans; columns ``row``, ``words`` and ``spans`` are replaced; an empty table stays empty.
     """
     documents = documents.drop("spans", "words").withColumn("row", F.xxhash64("doc_id", "text"))
-    words = disclosing_words(documents)
-    joined = documents.join(words.hint("shuffle_hash"), "row", "left").drop("row")
-    plain = documents.drop("row")
-    schema = plain.withColumn("spans", F.lit(None).cast("array<struct<start: int, end: int, kind: string>>")).schema
     span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
+    schema = documents.withColumn("spans", F.lit(None).cast("array<struct<start: int, end: int, kind: string>>")).schema
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            spans = []
-            for text, more in zip(part.column("text").to_pylist(), part.column("words").to_pylist()):
-                found = [s._asdict() for s in find_spans(text)] if text else []
-                spans.append(sorted(found + more, key=lambda s: s["start"]) if more else found)
-            yield part.drop_columns(["words"]).append_column("spans", pa.array(spans, span_type))
+            spans = [[s._asdict() for s in find_spans(text)] if text else [] for text in part.column("text").to_pylist()]
+            yield part.append_column("spans", pa.array(spans, span_type))
 
-    return joined.mapInArrow(find, schema)
+    def place(kind: Column) -> Column:
+        return F.array_position(F.array(*map(F.lit, (*KINDS, GENERALISED, REMOVED))), kind).cast("int")
+
+    def by_start(a: Column, b: Column) -> Column:
+        return F.when(a["start"] == b["start"], place(a["kind"]) - place(b["kind"])).otherwise(a["start"] - b["start"])
+
+    # Patterns first: a caller that only wants spans then joins them without the texts.
+    words = disclosing_words(documents).hint("shuffle_hash")
+    both = F.when(F.col("words").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", "words"), by_start))
+    return documents.mapInArrow(find, schema).join(words, "row", "left").withColumn("spans", both).drop("row", "words")
 
 
 def sanitised(documents: DataFrame) -> DataFrame:
