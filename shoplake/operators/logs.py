@@ -92,8 +92,12 @@ def dirty_app_logs(msgs: DataFrame) -> DataFrame:
     return _parsed(msgs).where(~F.col("is_object")).select("msg_id", "arrival_ts", "value")
 
 
-def first_visit_dates(logs: DataFrame) -> DataFrame:
-    """Per device, the first-visit date fixed by its first record by ``(ts, msg_id)``.
+EVENT_ORDER = ("ts", "msg_id")
+ARRIVAL_ORDER = ("msg_id",)
+
+
+def first_visit_dates(logs: DataFrame, order: tuple[str, ...] = EVENT_ORDER) -> DataFrame:
+    """Per device, the first-visit date fixed by its first record by ``order``.
 
     The first record's UTC date when it claims ``is_new = '1'``, otherwise the
     day before.  A partial aggregate per device: a device sending a large
@@ -101,7 +105,7 @@ def first_visit_dates(logs: DataFrame) -> DataFrame:
     """
     keyed = logs.where(F.col("common.mid").isNotNull() & F.col("ts").isNotNull())
     first = (keyed.groupBy(F.col("common.mid").alias("mid"))
-             .agg(F.min(F.struct("ts", "msg_id", F.col("common.is_new").alias("is_new"),
+             .agg(F.min(F.struct(*order, F.col("common.is_new").alias("is_new"),
                                  F.to_date("event_time").alias("day"))).alias("f")))
     return first.select(
         "mid",
@@ -109,15 +113,22 @@ def first_visit_dates(logs: DataFrame) -> DataFrame:
         .otherwise(F.date_sub(F.col("f.day"), 1)).alias("first_visit_date"))
 
 
-def with_repaired_new_flag(logs: DataFrame) -> DataFrame:
+def with_repaired_new_flag(logs: DataFrame, order: tuple[str, ...] = EVENT_ORDER, ways: int = 8) -> DataFrame:
     """Logs with ``common.is_new`` repaired and the sent value kept as ``is_new_sent``.
 
     A ``'1'`` on any date other than the device's first-visit date becomes
     ``'0'``; nothing becomes ``'1'``.  Records without device or time keep
-    the flag as sent.
+    the flag as sent.  ``order`` decides which record of a device is its first.
+
+    The records of each device are joined in ``ways`` parts, to a copy of its
+    date each.  As the copies are shuffled for the join, adaptive execution can
+    split the parts of a very busy device further.
     """
-    firsts = first_visit_dates(logs)
-    joined = logs.join(firsts, logs["common.mid"] == firsts["mid"], "left").drop("mid")
+    firsts = (first_visit_dates(logs, order)
+              .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(ways - 1)))))
+    part = F.pmod(F.hash("msg_id"), F.lit(ways))
+    joined = (logs.join(firsts, (logs["common.mid"] == firsts["mid"]) & (part == firsts["part"]), "left")
+              .drop("mid", "part"))
     sent = F.col("common.is_new")
     wrong = ((sent == "1") & F.col("ts").isNotNull() & F.col("first_visit_date").isNotNull()
              & (F.to_date("event_time") != F.col("first_visit_date")))

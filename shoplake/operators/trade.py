@@ -33,7 +33,8 @@ def after(col: str) -> Column:
     return F.col("after")[col]
 
 
-def _latest_inserts(changes: DataFrame, table: str, key: str = "id") -> DataFrame:
+def latest_inserts(changes: DataFrame, table: str, key: str = "id") -> DataFrame:
+    """The last insert of each row of a source table; snapshots, updates and deletes don't count."""
     df = table_changes(changes, table, ("insert",)).withColumn("_key", after(key))
     df = df.where(F.col("_key").isNotNull() & (F.col("_key") != ""))
     return latest_per_key(df, ["_key"]).drop("_key")
@@ -59,7 +60,7 @@ def order_detail_fact(changes: DataFrame, within_seconds: int | None = None,
     event time a detail and its partners may be.  ``keep_arrival`` adds the
     broker arrival time of the line's insert message as ``arrival_ts``.
     """
-    d = _latest_inserts(changes, "order_detail").select(
+    d = latest_inserts(changes, "order_detail").select(
         after("id").alias("id"), after("order_id").alias("order_id"),
         after("sku_id").alias("sku_id"), after("sku_name").alias("sku_name"),
         integer(after("sku_num")).alias("sku_num"),
@@ -69,12 +70,12 @@ def order_detail_fact(changes: DataFrame, within_seconds: int | None = None,
         money(after("split_total_amount")).alias("split_total_amount"),
         datetime_from_text(after("create_time")).alias("create_time"),
         F.col("event_time").alias("ts"), "arrival_ts")
-    o = _latest_inserts(changes, "order_info").select(
+    o = latest_inserts(changes, "order_info").select(
         after("id").alias("o_id"), after("user_id").alias("user_id"),
         after("province_id").alias("province_id"), F.col("event_time").alias("o_time"))
 
     def partner(table: str, cols: list[str]) -> DataFrame:
-        return (_latest_inserts(changes, table)
+        return (latest_inserts(changes, table)
                 .select(after("order_detail_id").alias(f"{table}_detail"),
                         *[after(c).alias(c) for c in cols],
                         F.col("event_time").alias(f"{table}_time"), F.col("seq").alias(f"{table}_seq")))
@@ -190,7 +191,7 @@ def refund_payment_fact(changes: DataFrame, within_seconds: int | None = None) -
 
 def comment_fact(changes: DataFrame) -> DataFrame:
     """Inserted comments with the name of their appraisal code (unknown codes dropped)."""
-    c = _latest_inserts(changes, "comment_info").select(
+    c = latest_inserts(changes, "comment_info").select(
         after("id").alias("id"), after("user_id").alias("user_id"), after("sku_id").alias("sku_id"),
         after("appraise").alias("appraise"), after("comment_txt").alias("comment_txt"),
         F.col("event_time").alias("ts"))

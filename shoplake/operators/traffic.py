@@ -54,12 +54,11 @@ def traffic_window_summary(flagged: DataFrame, seconds: int = 10) -> DataFrame:
 
 def home_detail_window_summary(pages: DataFrame, seconds: int = 10) -> DataFrame:
     """Daily-first visits of the home and product-detail pages per window."""
-    df = (keyed_pages(pages)
-          .where(F.col("page.page_id").isin("home", "good_detail"))
-          .withColumn("page_id", F.col("page.page_id")))
-    df = flag_first(df, ["mid", "page_id", "visit_date"], "is_first")
-    agg = (df.where(F.col("is_first") == 1)
-           .groupBy(tumbling(F.col("event_time"), seconds).alias("w"))
+    firsts = (keyed_pages(pages)
+              .where(F.col("page.page_id").isin("home", "good_detail"))
+              .groupBy("mid", F.col("page.page_id").alias("page_id"), "visit_date")
+              .agg(F.min("event_time").alias("event_time")))
+    agg = (firsts.groupBy(tumbling(F.col("event_time"), seconds).alias("w"))
            .agg(F.count_if(F.col("page_id") == "home").cast("bigint").alias("home_uv_ct"),
                 F.count_if(F.col("page_id") == "good_detail").cast("bigint").alias("good_detail_uv_ct")))
     return agg.select(*window_labels(F.col("w")), "home_uv_ct", "good_detail_uv_ct")

@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import SparkSession
 
+from shoplake.operators import customer_facts as cf
 from shoplake.operators import logs as lg
 from shoplake.operators import trade as td
 from shoplake.plans import (
@@ -37,6 +38,7 @@ def run_log_layer(spark: SparkSession, source_dir: str, out_dir: str) -> None:
 def run_change_landing(spark: SparkSession, source_dir: str, out_dir: str) -> None:
     """Decoded changes partitioned by table, and the quarantine of unreadable messages."""
     sinks.replace_routed(dimensions.land_change_feed(spark, source_dir), _out(out_dir, "changes"), "table")
+    sinks.replace_routed(dimensions.source_row_history(spark, source_dir), _out(out_dir, "history"), "table")
     dimensions.latest_row_images(spark, source_dir).write.mode("overwrite").parquet(_out(out_dir, "latest_rows"))
     dimensions.change_feed_quarantine(spark, source_dir).write.mode("overwrite").parquet(
         _out(out_dir, "quarantine"))
@@ -56,9 +58,16 @@ def run_trade_facts(spark: SparkSession, source_dir: str, out_dir: str) -> None:
     """
     facts = {"order_detail": trade.order_detail_fact, "order_cancel": trade.order_cancel_fact,
              "payment_success": trade.payment_success_fact, "refund_payment": trade.refund_payment_fact,
-             "comment": trade.comment_fact, "cart_add": trade.cart_add_fact}
+             "comment": trade.comment_fact, "cart_add": trade.cart_add_fact,
+             "order_refund": trade.refund_apply_fact, "user_register": trade.user_register_fact}
     for name, plan in facts.items():
         plan(spark, source_dir).write.mode("overwrite").parquet(_out(out_dir, f"dwd_{name}"))
+    favourites = trade.favor_add_fact(spark, source_dir)
+    for action in ("add", "cancel"):
+        favourites.where(favourites["action"] == action).write.mode("overwrite").parquet(
+            _out(out_dir, f"dwd_interaction_favor_{action}"))
+    registered = spark.read.parquet(_out(out_dir, "dwd_user_register"))
+    cf.new_users_per_day(registered).write.mode("overwrite").parquet(_out(out_dir, "new_users_per_day"))
     changes = sources.db_changes(spark, source_dir, tables=("cart_info",))
     apply_cart_rows(spark, td.cart_rows(changes), out_dir)
 
@@ -79,10 +88,13 @@ def run_summaries(spark: SparkSession, source_dir: str, store_dir: str) -> None:
         "traffic_vc_ch_ar_isnew": traffic.traffic_window_summary,
         "traffic_home_detail": traffic.home_detail_window_summary,
         "user_login": traffic.login_window_summary,
+        "traffic_page_path": traffic.traffic_page_path_summary,
         "traffic_keyword": keywords.keyword_window_summary,
         "trade_cart_add_uu": trade.cart_add_uu_window_summary,
         "trade_province_order": trade.province_order_window_summary,
         "trade_sku_order": trade.sku_order_window_summary,
+        "trade_province_order_stream": trade.province_order_window_summary_stream,
+        "trade_sku_order_stream": trade.sku_order_window_summary_stream,
         "traffic_vc_ch_ar_isnew_stream": arrival.traffic_window_summary_stream,
         "user_login_stream": arrival.login_window_summary_stream,
         "traffic_keyword_stream": arrival.keyword_window_summary_stream,
@@ -90,6 +102,7 @@ def run_summaries(spark: SparkSession, source_dir: str, store_dir: str) -> None:
     }
     for name, plan in plans.items():
         sinks.write_summary(plan(spark, source_dir), _out(store_dir, name))
+    sinks.write_partitions(trade.sku_daily_performance(spark, source_dir), _out(store_dir, "sku_daily"), ["dt"])
 
 
 def run_profiles(spark: SparkSession, source_dir: str, out_dir: str) -> None:

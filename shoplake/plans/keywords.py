@@ -18,7 +18,7 @@ def lexicon(spark: SparkSession, source_dir: str) -> list[str]:
 
 def search_keywords(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every search phrase split into keywords, one row per occurrence."""
-    return kw.search_keywords(sources.pages(spark, source_dir), lexicon(spark, source_dir))
+    return kw.search_keywords(sources.pages_as_sent(spark, source_dir), lexicon(spark, source_dir))
 
 
 def keyword_window_summary(spark: SparkSession, source_dir: str, seconds: int = 10) -> DataFrame:

@@ -37,6 +37,11 @@ def pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return lg.page_logs(repaired_logs(spark, source_dir))
 
 
+def pages_as_sent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The page stream for plans that don't read the new-visitor flag, which is left as sent."""
+    return lg.page_logs(app_logs(spark, source_dir, shared=False))
+
+
 def db_changes(spark: SparkSession, source_dir: str, shared: bool = True,
                tables: tuple[str, ...] | None = None) -> DataFrame:
     """Decoded shop-database changes (redeliveries skipped, bad messages left out).

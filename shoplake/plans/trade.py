@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplake.operators import audience as au
+from shoplake.operators import customer_facts as cf
 from shoplake.operators import trade as td
+from shoplake.operators import trade_arrival as ta
 from shoplake.operators import trade_summaries as ts
 from shoplake.plans import sources
 
@@ -13,6 +16,7 @@ ORDER_TABLES = ("order_detail", "order_info", "order_detail_activity", "order_de
 PAYMENT_TABLES = ORDER_TABLES + ("payment_info", "base_dic")
 REFUND_TABLES = ("refund_payment", "order_refund_info", "order_info", "base_dic")
 CART_TABLES = ("cart_info",)
+REQUEST_TABLES = ("order_refund_info", "base_dic")
 COMMENT_TABLES = ("comment_info", "base_dic")
 CATALOGUE_TABLES = ("sku_info", "spu_info", "base_trademark", "base_category1", "base_category2", "base_category3")
 
@@ -112,3 +116,46 @@ def retract_order_revisions(spark: SparkSession, source_dir: str, retention_seco
     """Order line revisions as a retraction stream (old amount taken back, new added)."""
     return ts.retract_order_revisions(ts.order_revisions(sources.db_changes(spark, source_dir, tables=("order_detail",))),
                                       retention_seconds)
+
+
+def payment_success_fact_stream(spark: SparkSession, source_dir: str, retention_seconds: int = 10) -> DataFrame:
+    """Paid order lines, from the lines as the streaming order line fact holds them."""
+    changes = sources.db_changes(spark, source_dir, tables=PAYMENT_TABLES)
+    return td.payment_success_fact(changes, td.order_detail_fact(changes, within_seconds=retention_seconds))
+
+
+def province_order_window_summary_stream(spark: SparkSession, source_dir: str, seconds: int = 4) -> DataFrame:
+    """Orders and amounts per province and window, a revised line's old amount taken back."""
+    changes = sources.db_changes(spark, source_dir, tables=("order_detail", "order_info", "base_province"))
+    return ta.province_summary_in_arrival_order(changes, seconds)
+
+
+def sku_order_window_summary_stream(spark: SparkSession, source_dir: str, seconds: int = 10) -> DataFrame:
+    """Order amounts per SKU and window over order lines held until their revisions settle."""
+    changes = sources.db_changes(spark, source_dir, tables=("order_detail",) + CATALOGUE_TABLES)
+    return ta.sku_summary_in_arrival_order(changes, seconds)
+
+
+def favor_add_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products added to the favourites, and favourites cancelled."""
+    return cf.favourite_facts(sources.db_changes(spark, source_dir, shared=False, tables=("favor_info",)))
+
+
+def refund_apply_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requested refunds with the names of their type and reason."""
+    return cf.refund_request_fact(sources.db_changes(spark, source_dir, tables=REQUEST_TABLES))
+
+
+def user_register_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Newly registered users with their registration date."""
+    return cf.registration_fact(sources.db_changes(spark, source_dir, shared=False, tables=("user_info",)))
+
+
+def sku_daily_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exposures, views, cart additions, favourites, orders, payments and refund requests per product and day."""
+    changes = sources.db_changes(spark, source_dir,
+                                 tables=PAYMENT_TABLES + CART_TABLES + ("favor_info", "order_refund_info", "sku_info"))
+    details = td.order_detail_fact(changes)
+    return au.sku_daily_performance(
+        sources.app_logs(spark, source_dir), changes, td.cart_add_fact(changes), cf.favourite_facts(changes),
+        details, td.payment_success_fact(changes, details), cf.refund_request_fact(changes))
