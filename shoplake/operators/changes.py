@@ -79,6 +79,17 @@ def _envelope(value: Column) -> Column:
     return parse_object(quote_decimals(value), ENVELOPE_SCHEMA)
 
 
+def message_source(value: Column) -> Column:
+    """The source ``table`` of a change message and its ``row``, nulls where it can't be read.
+
+    The row is the one after the change, or the one before a delete.
+    """
+    env = _envelope(value)
+    after = F.when(F.size(env["after"]) > 0, env["after"])
+    return F.struct(F.coalesce(env["source"]["table"], env["table"]).alias("table"),
+                    F.coalesce(after, env["before"], env["data"]).alias("row"))
+
+
 def _kind(env: Column) -> Column:
     is_a = env["op"].isNotNull() & env["source"]["table"].isNotNull()
     is_b = env["type"].isNotNull() & env["table"].isNotNull()

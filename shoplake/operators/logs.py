@@ -113,19 +113,22 @@ def first_visit_dates(logs: DataFrame, order: tuple[str, ...] = EVENT_ORDER) ->
         .otherwise(F.date_sub(F.col("f.day"), 1)).alias("first_visit_date"))
 
 
-def with_repaired_new_flag(logs: DataFrame, order: tuple[str, ...] = EVENT_ORDER, ways: int = 8) -> DataFrame:
+def with_repaired_new_flag(logs: DataFrame, order: tuple[str, ...] = EVENT_ORDER, ways: int = 8,
+                           first_visits: DataFrame | None = None) -> DataFrame:
     """Logs with ``common.is_new`` repaired and the sent value kept as ``is_new_sent``.
 
     A ``'1'`` on any date other than the device's first-visit date becomes
     ``'0'``; nothing becomes ``'1'``.  Records without device or time keep
-    the flag as sent.  ``order`` decides which record of a device is its first.
+    the flag as sent.  ``order`` decides which record of a device is its first;
+    ``first_visits`` (``mid, first_visit_date``) gives dates that are known already.
 
     The records of each device are joined in ``ways`` parts, to a copy of its
     date each.  As the copies are shuffled for the join, adaptive execution can
     split the parts of a very busy device further.
     """
-    firsts = (first_visit_dates(logs, order)
-              .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(ways - 1)))))
+    if first_visits is None:
+        first_visits = first_visit_dates(logs, order)
+    firsts = first_visits.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
     part = F.pmod(F.hash("msg_id"), F.lit(ways))
     joined = (logs.join(firsts, (logs["common.mid"] == firsts["mid"]) & (part == firsts["part"]), "left")
               .drop("mid", "part"))

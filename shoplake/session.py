@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job needs: UTC wall time for all date labels, adaptive
@@ -64,3 +67,13 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def new_work_folder(spark: SparkSession, name: str) -> str:
+    """An unused path under ``spark.checkpoint.dir``, which all executors share.
+
+    Only a single-machine session may lack that setting; it gets a temporary folder.
+    """
+    local = spark.sparkContext.master.startswith("local") and not spark.conf.get("spark.checkpoint.dir", None)
+    folder = checkpoint_dir(spark, tempfile.mkdtemp(prefix="shoplake-") if local else None)
+    return f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex}"

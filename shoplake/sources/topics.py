@@ -94,6 +94,14 @@ def read_topic_stream(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.load(folder)
 
 
+def stream_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """One landed topic of a source folder as a stream, with its explicit schema."""
+    path = table_path(source_dir, name)
+    # As a pattern the path may be one file; a plain path must be a folder for a stream.
+    df = read_topic_stream(spark, path.removesuffix("t") + "[t]", spark.read.parquet(path).schema)
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in _SCHEMAS[name].fields])
+
+
 def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
                      starting_offsets: str = "earliest", streaming: bool = True) -> DataFrame:
     """Read a broker topic into the common ``msg_id, arrival_ts, msg_key, value`` shape.

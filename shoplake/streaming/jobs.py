@@ -200,26 +200,32 @@ def cart_add_summary_stream(topic: DataFrame, out_dir: str, checkpoint: str, sec
     return _write_summary(agg.select(*window_labels(F.col("w")), "cart_add_uu_ct"), out_dir, checkpoint, trigger)
 
 
+def first_copies(topic: DataFrame, redelivery_window: str) -> DataFrame:
+    """A topic without null values and redelivered copies (same text).
+
+    Copies are skipped across micro-batches while they are read within
+    ``redelivery_window`` of the first.  That time is the job's own clock, so a first
+    delivery is kept however late it arrives.
+    """
+    return (topic.where(F.col("value").isNotNull())
+            .withColumns({"read_at": F.current_timestamp(), "digest": F.sha2("value", 256)})
+            .withWatermark("read_at", redelivery_window)
+            .dropDuplicatesWithinWatermark(["digest"]).drop("read_at", "digest"))
+
+
 def land_changes_stream(topic: DataFrame, out_dir: str, checkpoint: str, redelivery_window: str = "1 day",
                         trigger: dict | None = None) -> StreamingQuery:
     """Land the change topic as decoded changes partitioned by table.
 
-    Redelivered copies (same text) are skipped across micro-batches while they
-    are read within ``redelivery_window`` of the first copy.  That time is the job's
-    own clock, so a first delivery is landed however late it arrives.  Each micro-batch is written under its batch
-    id, so a batch replayed after a failure replaces its own output.
+    Each micro-batch is written under its batch id, so a batch replayed after a
+    failure replaces its own output.
     """
-    first_copies = (topic.where(F.col("value").isNotNull())
-                    .withColumns({"read_at": F.current_timestamp(), "digest": F.sha2("value", 256)})
-                    .withWatermark("read_at", redelivery_window)
-                    .dropDuplicatesWithinWatermark(["digest"]).drop("read_at", "digest"))
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = ch.decode_changes(batch, deduplicate=True)
         (decoded.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "table").parquet(out_dir))
 
-    writer = first_copies.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = first_copies(topic, redelivery_window).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
