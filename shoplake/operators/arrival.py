@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.timefmt import tumbling, window_end, window_labels
 from shoplake.operators.keywords import keyword_window_summary, search_keywords
 from shoplake.operators.traffic import (
-    flag_first, keyed_pages, login_events, login_window_summary, traffic_window_summary,
+    keyed_pages, login_events, login_window_summary, traffic_window_summary,
 )
 
 DEFAULT_RANGE = 1_000_000
@@ -62,7 +62,7 @@ def traffic_summary_in_arrival_order(pages: DataFrame, seconds: int = 10) -> Dat
     """The traffic summary as a stream computes it: late rows dropped, daily firsts by arrival."""
     rows = keyed_pages(with_watermark_base(pages.where(F.col("event_time").isNotNull())))
     rows = rows.where(not_late(F.col("event_time"), F.col("wm"), seconds))
-    return traffic_window_summary(flag_first(rows, ["mid", "visit_date"], "is_daily_first", ["msg_id"]), seconds)
+    return traffic_window_summary(rows, seconds, ["msg_id"])
 
 
 def login_summary_in_arrival_order(pages: DataFrame, seconds: int = 10, back_days: int = 8) -> DataFrame:
@@ -80,11 +80,9 @@ def login_summary_in_arrival_order(pages: DataFrame, seconds: int = 10, back_day
 def cart_add_summary_in_arrival_order(cart_adds: DataFrame, seconds: int = 2) -> DataFrame:
     """Daily first cart-adding users per window as a stream computes them."""
     adds = prior_max(cart_adds.where(F.col("ts").isNotNull()), "seq", "ts", "wm")
-    rows = (adds.where(F.col("user_id").isNotNull() & not_late(F.col("ts"), F.col("wm"), seconds))
-            .withColumn("add_date", F.to_date("ts")))
-    rows = flag_first(rows, ["user_id", "add_date"], "is_first", ["seq"])
-    agg = (rows.where(F.col("is_first") == 1)
-           .groupBy(tumbling(F.col("ts"), seconds).alias("w"))
+    firsts = (adds.where(F.col("user_id").isNotNull() & not_late(F.col("ts"), F.col("wm"), seconds))
+              .groupBy("user_id", F.to_date("ts")).agg(F.min_by("ts", "seq").alias("ts")))
+    agg = (firsts.groupBy(tumbling(F.col("ts"), seconds).alias("w"))
            .agg(F.count(F.lit(1)).alias("cart_add_uu_ct")))
     return agg.select(*window_labels(F.col("w")), "cart_add_uu_ct")
 

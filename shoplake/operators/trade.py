@@ -87,7 +87,11 @@ def order_detail_fact(changes: DataFrame, within_seconds: int | None = None,
     for table, df in (("order_detail_activity", a), ("order_detail_coupon", c)):
         # several partners of one detail: the highest seq wins
         if within_seconds is None:
-            df = latest_per_key(df, [f"{table}_detail"], [f"{table}_seq"])
+            # As an aggregate the partners are known to be unique, so Spark leaves the join
+            # out of plans that don't read their columns.
+            values = [c for c in df.columns if c != f"{table}_detail"]
+            df = (df.groupBy(f"{table}_detail").agg(F.max_by(F.struct(*values), f"{table}_seq").alias("last"))
+                  .select(f"{table}_detail", "last.*"))
             joined = joined.join(df, joined["id"] == df[f"{table}_detail"], "left")
         else:
             cond = ((joined["id"] == df[f"{table}_detail"])

@@ -1,9 +1,8 @@
 """Traffic, visitor and login summaries over the page stream.
 
-"First of the day" flags are computed as an aggregate per key and date
-joined back to the rows, not as a window over each key: a partial aggregate
-and an adaptive (skew-splitting) join keep one very busy device, such as a
-shop kiosk, from landing all its rows in one task.
+Firsts of the day are aggregates per key and date, merged within each input
+split, never a window or a join on the key: so one very busy device, such as a
+shop kiosk, doesn't land all its rows in one task.
 """
 
 from __future__ import annotations
@@ -16,16 +15,6 @@ from shoplake.functions.timefmt import tumbling, window_labels
 ORDER = ["ts", "msg_id"]
 
 
-def flag_first(df: DataFrame, keys: list[str], flag: str, order: list[str] | None = None) -> DataFrame:
-    """Add ``flag`` = 1 on the first row per ``keys`` by ``order``, 0 elsewhere."""
-    order = order or ORDER
-    firsts = (df.groupBy(*keys)
-              .agg(F.min(F.struct(*order)).alias("_first")))
-    joined = df.join(firsts, keys, "left")
-    return (joined.withColumn(flag, (F.struct(*order) == F.col("_first")).cast("int"))
-            .drop("_first"))
-
-
 def keyed_pages(pages: DataFrame) -> DataFrame:
     """Page rows with a device and a time, with ``mid`` and UTC ``visit_date`` columns."""
     return (pages.where(F.col("common.mid").isNotNull() & F.col("ts").isNotNull())
@@ -34,20 +23,34 @@ def keyed_pages(pages: DataFrame) -> DataFrame:
 
 
 def flag_daily_first_visits(pages: DataFrame) -> DataFrame:
-    """Each page view with ``is_daily_first`` = 1 for its device's first view of the day."""
-    return flag_first(keyed_pages(pages), ["mid", "visit_date"], "is_daily_first")
+    """Each page view with ``is_daily_first`` = 1 for its device's first view of the day.
+
+    The firsts are joined back by message id, which spreads evenly.
+    """
+    rows = keyed_pages(pages)
+    firsts = (rows.groupBy("mid", "visit_date").agg(F.min(F.struct(*ORDER)).alias("f"))
+              .select("f.msg_id", F.lit(1).alias("is_daily_first")))
+    return rows.join(firsts, "msg_id", "left").withColumn("is_daily_first", F.coalesce("is_daily_first", F.lit(0)))
+
 
+def traffic_window_summary(rows: DataFrame, seconds: int = 10, order: list[str] | None = None) -> DataFrame:
+    """Visitors, sessions, page views and dwell time per window and vc, ch, ar, is_new.
 
-def traffic_window_summary(flagged: DataFrame, seconds: int = 10) -> DataFrame:
-    """Visitors, sessions, page views and dwell time per window and vc, ch, ar, is_new."""
+    ``rows`` are :func:`keyed_pages`.  A visitor counts where the device's first row of the day by
+    ``order`` lies.  Those rows are added to the views as counts of their own, so no join is needed.
+    """
     last_page = F.col("page.last_page_id")
-    agg = (flagged.groupBy(tumbling(F.col("event_time"), seconds).alias("w"),
-                           F.col("common.vc").alias("vc"), F.col("common.ch").alias("ch"),
-                           F.col("common.ar").alias("ar"), F.col("common.is_new").alias("is_new"))
-           .agg(F.sum("is_daily_first").cast("bigint").alias("uv_ct"),
-                F.count_if(last_page.isNull() | (last_page == "")).cast("bigint").alias("sv_ct"),
-                F.count(F.lit(1)).alias("pv_ct"),
-                F.sum(F.coalesce(F.col("page.during_time"), F.lit(0))).cast("bigint").alias("dur_sum")))
+    group = [F.col(f"common.{c}").alias(c) for c in ("vc", "ch", "ar", "is_new")]
+    views = rows.select("event_time", *group, F.lit(0).alias("uv"),
+                        (last_page.isNull() | (last_page == "")).cast("int").alias("sv"), F.lit(1).alias("pv"),
+                        F.coalesce(F.col("page.during_time"), F.lit(0)).alias("dur"))
+    firsts = (rows.groupBy("mid", "visit_date").agg(F.min(F.struct(*(order or ORDER), "event_time", *group)).alias("f"))
+              .select("f.event_time", "f.vc", "f.ch", "f.ar", "f.is_new",
+                      F.lit(1).alias("uv"), F.lit(0).alias("sv"), F.lit(0).alias("pv"), F.lit(0).alias("dur")))
+    agg = (views.unionByName(firsts)
+           .groupBy(tumbling(F.col("event_time"), seconds).alias("w"), "vc", "ch", "ar", "is_new")
+           .agg(*[F.sum(c).cast("bigint").alias(name) for c, name in
+                  (("uv", "uv_ct"), ("sv", "sv_ct"), ("pv", "pv_ct"), ("dur", "dur_sum"))]))
     return agg.select(*window_labels(F.col("w")), "vc", "ch", "ar", "is_new",
                       "uv_ct", "sv_ct", "pv_ct", "dur_sum")
 

@@ -17,8 +17,7 @@ def flag_daily_first_visits(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def traffic_window_summary(spark: SparkSession, source_dir: str, seconds: int = 10) -> DataFrame:
     """Visitors, sessions, page views and dwell time per 10-second window."""
-    flagged = tr.flag_daily_first_visits(sources.pages(spark, source_dir))
-    return tr.traffic_window_summary(flagged, seconds)
+    return tr.traffic_window_summary(tr.keyed_pages(sources.pages(spark, source_dir)), seconds)
 
 
 def home_detail_window_summary(spark: SparkSession, source_dir: str, seconds: int = 10) -> DataFrame:
