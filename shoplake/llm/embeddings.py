@@ -1,8 +1,10 @@
-"""Near-duplicate embeddings by sorted projection passes.
+"""Near-duplicate embeddings by repeated grouping with random hyperplanes.
 
-In each pass vectors are sorted by a string of random hyperplane signs, and each
-is compared with its neighbours in a window.  Links of all passes form the
-components; inside them all pairs are compared to count the links exactly.
+In each pass vectors with the same signs on a few random hyperplanes form a group,
+and all pairs of a group are compared, however large it is.  A close pair shares its
+signs with a chance that depends on its own angle only, so the number of passes holds
+for any distribution of the vectors.  Links of all passes form the components; inside
+them all pairs are compared to count the links exactly.
 """
 
 from __future__ import annotations
@@ -19,14 +21,37 @@ from shoplake.llm.components import connected_components
 from shoplake.llm.scratch import stored
 from shoplake.llm.textwords import sorted_groups
 
-BITS = 48
+SAMPLE = 1000
 
 
-def passes_needed(n: int, threshold: float, window: int, miss: float) -> int:
-    """Passes after which a pair at ``threshold`` was in no common window with a chance
-    of at most ``miss``: it is in one if the first log2(n / window) signs agree."""
-    agree = (1 - math.acos(threshold) / math.pi) ** max(0.0, math.log2(max(n, 1) / window))
-    return max(2, math.ceil(math.log(miss) / math.log1p(-min(agree, 0.99))))
+def same_sign(vectors: DataFrame, n: int) -> np.ndarray:
+    """For pairs of a sample of the ``n`` vectors, the chance to lie on one side of a random hyperplane."""
+    rows = vectors.select("embedding").sample(min(1.0, SAMPLE / max(n, 1)), seed=0).toArrow().column("embedding")
+    sizes = np.array([len(v) for v in rows])
+    chance = np.zeros((len(rows), len(rows)))
+    for size in np.unique(sizes):
+        at = np.flatnonzero(sizes == size)
+        unit = _unit(rows.take(pa.array(at)).combine_chunks())
+        chance[np.ix_(at, at)] = 1 - np.arccos(np.clip(unit @ unit.T, -1, 1)) / math.pi
+    return chance[~np.eye(len(rows), dtype=bool)]
+
+
+def plan_passes(n: int, chances: np.ndarray, threshold: float, window: int, miss: float, block: int) -> tuple[int, int]:
+    """Hyperplanes of a pass, and passes after which a pair at ``threshold`` shared no group
+    with a chance of at most ``miss``.
+
+    Evenly spread vectors get groups of about ``window``.  Where the sampled ``chances`` show
+    denser ones, more planes are taken as long as smaller groups save more than further
+    passes cost; comparing with ``block`` others counts as much as moving a vector.
+    """
+    fewest = max(0, math.ceil(math.log2(max(n, 1) / window)))
+    plans = []
+    for planes in range(fewest, min(fewest + 12, 62) + 1):
+        agree = (1 - math.acos(threshold) / math.pi) ** planes
+        passes = math.ceil(math.log(miss) / math.log1p(-min(agree, 0.99))) if planes else 1
+        others = n * float(np.mean(chances ** planes)) if len(chances) else 0.0
+        plans.append((passes * (1 + others / block), planes, passes))
+    return min(plans)[1:]
 
 
 def comparable(embedding: Column) -> Column:
@@ -42,69 +67,94 @@ def _unit(column: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def joining_links(linked: np.ndarray) -> list[tuple[int, int]]:
-    """Links (row, column) that suffice to connect what ``linked`` connects; row ``i``
-    and column ``i`` are the same vector."""
-    group, found = np.arange(linked.shape[1]), []
+def joining_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
+    """Links that suffice to connect what ``linked`` connects; its rows are the vectors
+    ``left``, its columns the vectors ``right``."""
+    group, found = np.arange(max(left.max(), right.max()) + 1), []
     for i in np.flatnonzero(linked.any(axis=1)):
-        hits = np.flatnonzero(linked[i] & (group != group[i]))
+        own = group[left[i]]
+        hits = right[linked[i]]
+        hits = hits[group[hits] != own]
         if len(hits):
             joined, first = np.unique(group[hits], return_index=True)
-            found += [(int(i), int(hits[f])) for f in first]
-            group[np.isin(group, joined)] = group[i]
+            found += [(int(left[i]), int(hits[f])) for f in first]
+            group[np.isin(group, joined)] = own
     return found
 
 
-def window_links(vectors: DataFrame, passes: int, threshold: float, window: int, seed: int = 0) -> DataFrame:
-    """Links ``a``, ``b`` between vectors within ``window`` places of each other in some pass."""
-
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes: dict[int, np.ndarray] = {}
-        for batch in batches:
-            sizes = batch.column("size").to_numpy()
-            for size in np.unique(sizes):
-                rows = batch.filter(pa.array(sizes == size))
-                if size not in planes:
-                    planes[size] = np.random.default_rng([seed, int(size)]).standard_normal((passes, size, BITS))
-                unit = _unit(rows.column("embedding"))
-                for turn in range(passes):
-                    code = (unit @ planes[size][turn] > 0) @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(code), turn * 1_000_000 + size, np.int64)), pa.array(code),
-                         rows.column("id"), rows.column("embedding")], ["turn", "code", "id", "embedding"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _runs(batches, window):
-            unit, ids = _unit(rows.column("embedding")), rows.column("id").to_numpy()
-            for start in range(0, max(1, len(ids) - window), window):
-                near = unit[start:start + 2 * window]
-                linked = near @ near.T >= threshold
-                np.fill_diagonal(linked, False)
-                if links := joining_links(linked):
-                    a, b = np.array(links).T + start
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
+def _in_blocks(rows: DataFrame, keys: list[str], blocks: DataFrame, *columns: str) -> DataFrame:
+    """Rows dealt out so that each two blocks of a group (rows with equal ``keys``) meet in one ``task``.
+
+    ``blocks`` holds their number for groups of more than one.
+    """
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    placed = (rows.join(blocks, keys, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("own", own)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    task = F.xxhash64(*keys, F.least("own", "other"), F.greatest("own", "other"))
+    return (placed.select(task.alias("task"), "id", "own", "other", "embedding", *columns).repartition("task")
+            .sortWithinPartitions("task"))
+
+
+def _block_counts(rows: DataFrame, keys: list[str], block: int) -> DataFrame:
+    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    return stored(counts.where("blocks > 1"), "blocks")
+
+
+def _compared(batches: Iterator[pa.RecordBatch],
+              threshold: float) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """The rows of each task, those of its two blocks (the same ones for a block with itself), and which link."""
+    for group in sorted_groups(batches, ["task"]):
+        if group.num_rows == 1:
+            continue
+        rows = group.combine_chunks().to_batches()[0]
+        side = rows.column("own").to_numpy()
+        left, right = np.flatnonzero(side == side.min()), np.flatnonzero(side == side.max())
+        same = side.min() == side.max()
+        if same and not (rows.column("other").to_numpy() == side).all():
+            continue  # the other block is empty
+        unit = _unit(rows.column("embedding"))
+        linked = unit[left] @ unit[right].T >= threshold
+        if same:
+            np.fill_diagonal(linked, False)
+        yield rows, left, right, linked
+
+
+def group_links(vectors: DataFrame, planes: int, passes: int, threshold: float, block: int, seed: int = 0) -> DataFrame:
+    """Links ``a``, ``b`` that connect all vectors which link and share a group in some pass."""
+
+    def projected(with_vectors: bool):
+        names = ["turn", "code", "id", "embedding"] if with_vectors else ["turn", "code"]
+
+        def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            normals: dict[int, np.ndarray] = {}
+            for batch in batches:
+                sizes = batch.column("size").to_numpy()
+                for size in np.unique(sizes):
+                    rows = batch.filter(pa.array(sizes == size))
+                    if size not in normals:
+                        normals[size] = np.random.default_rng([seed, int(size)]).standard_normal((passes, size, planes))
+                    unit = _unit(rows.column("embedding"))
+                    for turn in range(passes):
+                        code = (unit @ normals[size][turn] > 0) @ (1 << np.arange(planes, dtype=np.int64))
+                        columns = [pa.array(np.full(len(code), turn * 1_000_000 + size, np.int64)),
+                                   pa.array(code.astype(np.int64)), rows.column("id"), rows.column("embedding")]
+                        yield pa.RecordBatch.from_arrays(columns[:len(names)], names)
+
+        return project
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, left, right, linked in _compared(batches, threshold):
+            if links := joining_links(linked, left, right):
+                a, b = np.array(links).T
+                ids = rows.column("id").to_numpy()
+                yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
 
     kind = vectors.schema["embedding"].dataType.simpleString()
-    coded = (vectors.withColumn("size", F.size("embedding").cast("long")).select("id", "size", "embedding")
-             .mapInArrow(project, f"turn long, code long, id long, embedding {kind}"))
-    return (coded.repartitionByRange("turn", "code", "id").sortWithinPartitions("turn", "code", "id")
-            .mapInArrow(compare, "a long, b long"))
-
-
-def _runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Rows of one pass and vector size; the last ``window`` rows begin the next run."""
-    held = None
-    for batch in batches:
-        turns = batch.column("turn").to_numpy()
-        cuts = np.flatnonzero(np.diff(turns)) + 1
-        for start, end in zip([0, *cuts], [*cuts, len(turns)]):
-            rows = batch.slice(start, end - start)
-            if not rows.num_rows:
-                continue
-            if held is not None and held.column("turn")[0].as_py() == turns[start]:
-                rows = pa.Table.from_batches([held, rows]).combine_chunks().to_batches()[0]
-            yield rows
-            held = rows.slice(max(0, rows.num_rows - window))
+    sized = vectors.withColumn("size", F.size("embedding").cast("long")).select("id", "size", "embedding")
+    keys = ["turn", "code"]
+    blocks = _block_counts(sized.mapInArrow(projected(False), "turn long, code long"), keys, block)
+    coded = sized.mapInArrow(projected(True), f"turn long, code long, id long, embedding {kind}")
+    return _in_blocks(coded, keys, blocks).mapInArrow(link, "a long, b long")
 
 
 def count_links(members: DataFrame, threshold: float, block: int) -> DataFrame:
@@ -113,36 +163,19 @@ def count_links(members: DataFrame, threshold: float, block: int) -> DataFrame:
     ``n`` is how often a vector occurs.  Components over ``block`` vectors are compared
     block by block, each pair of blocks in a task of its own.
     """
-    blocks = stored(members.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks")), "blocks")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    placed = (members.join(blocks, "component").withColumn("own", own)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    task = F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, ["task"]):
-            rows = group.combine_chunks().to_batches()[0]
-            unit, n, ids = _unit(rows.column("embedding")), rows.column("n").to_numpy(), rows.column("id").to_numpy()
-            side = rows.column("own").to_numpy()
-            left, right = side == side.min(), side == side.max()
-            same = side.min() == side.max()
-            if same and not (rows.column("other").to_numpy() == side).all():
-                continue  # the other block is empty
-            linked = unit[left] @ unit[right].T >= threshold
-            if same:
-                np.fill_diagonal(linked, False)
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(linked @ n)], ["id", "links"])
-            else:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([ids[left], ids[right]])),
-                                                  pa.array(np.concatenate([linked @ n[right], n[left] @ linked]))],
-                                                 ["id", "links"])
-
-    return (placed.select(task.alias("task"), "id", "n", "own", "other", "embedding").repartition("task")
-            .sortWithinPartitions("task").mapInArrow(count, "id long, links long")
-            .groupBy("id").agg(F.sum("links").alias("links")))
-
-
-def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95, window: int = 128,
+        for rows, left, right, linked in _compared(batches, threshold):
+            n, ids = rows.column("n").to_numpy(), rows.column("id").to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(ids[left]), pa.array(linked @ n[right])], ["id", "links"])
+            if left[0] != right[0]:
+                yield pa.RecordBatch.from_arrays([pa.array(ids[right]), pa.array(n[left] @ linked)], ["id", "links"])
+
+    placed = _in_blocks(members, ["component"], _block_counts(members, ["component"], block), "n")
+    return placed.mapInArrow(count, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
+
+
+def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95, window: int = 1024,
                            miss: float = 1e-6, block: int = 2048) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row.
 
@@ -156,8 +189,9 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95, windo
     distinct = (rows.where(comparable(F.col("embedding"))).groupBy("embedding")
                 .agg(F.min("vec_id").alias("first"), F.count("*").alias("n")))
     distinct = stored(distinct.withColumn("id", F.monotonically_increasing_id()), "vectors")
-    passes = passes_needed(distinct.count(), threshold, window, miss)
-    components = stored(connected_components(window_links(distinct, passes, threshold, window)), "components")
+    n = distinct.count()
+    planes, passes = plan_passes(n, same_sign(distinct, n), threshold, window, miss, block)
+    components = stored(connected_components(group_links(distinct, planes, passes, threshold, block)), "components")
     members = distinct.join(components, "id")
     links = count_links(members, threshold, block)
     names = members.groupBy("component").agg(F.min("first").alias("component_id"))

@@ -80,3 +80,16 @@ def test_embedding_links_equal_all_pairs(spark, block):
         names = np.where(linked, names[None, :], 10 ** 9).min(axis=1)
     assert {i: got[i] for i in ids} == {i: (int(n) - 1, int(c)) for i, n, c in zip(ids, linked.sum(axis=1), names)}
     assert all(got[i] == (0, i) for i, _ in odd)
+
+
+def test_close_vectors_are_found_in_a_dense_cluster(spark):
+    rng = np.random.default_rng(3)
+    centre = rng.standard_normal(64)
+    vectors = centre / np.linalg.norm(centre) * 3 + rng.standard_normal((1500, 64)) / 8  # mutual cosine about 0.9
+    twins = vectors[:150] + rng.standard_normal((150, 64)) / 12
+    vectors = np.concatenate([vectors, twins, rng.standard_normal((1500, 64))]).astype(np.float32)
+    unit = vectors.astype(np.float64) / np.linalg.norm(vectors.astype(np.float64), axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    got = {r.vec_id: r.n_links for r in embeddings.near_duplicate_vectors(table, window=16, block=256).collect()}
+    assert 150 < (linked > 0).sum() < 1000 and got == dict(enumerate(linked.tolist()))
