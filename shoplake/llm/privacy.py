@@ -1,10 +1,10 @@
 """Removal of personal data, and of the words that give it away.
 
-Patterns find e-mail addresses, IP addresses, card and phone numbers.  Words near
-them are weighed by information content: how much a word tells about a protected
-value is its pointwise mutual information with the value over the corpus, as a
-share of what there is to know.  Words over the thresholds are generalised to
-their kind or removed.
+Patterns find e-mail addresses, IP addresses, card and phone numbers.  The words of
+documents that hold them are weighed by information content: how much a word tells
+about a protected value is its pointwise mutual information with the value over the
+corpus, as a share of what there is to know.  Words over the thresholds are
+generalised to their kind or removed wherever they stand, in every document.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
+FILTER_BITS = 24
+BATCH_ROWS = 1 << 18
 
 
 class Span(NamedTuple):
@@ -81,32 +83,76 @@ def _nearby(text: str, spans: list[Span], around: int) -> Iterator[tuple[int, in
                 yield i, start, end
 
 
+def _hashed(words: list[str]) -> np.ndarray:
+    return hash_strings(normal_words(pa.array(words, pa.string()))).astype(np.int64)
+
+
+def _free_words(text: str, spans: list[Span]) -> list[tuple[int, int]]:
+    """Positions of the words that touch none of ``spans``, which are sorted by start."""
+    found, at, reached = [], 0, 0
+    for match in _WORD.finditer(text):
+        while at < len(spans) and spans[at].start < match.end():
+            reached = max(reached, spans[at].end)
+            at += 1
+        if reached <= match.start():
+            found.append(match.span())
+    return found
+
+
 def disclosing_words(documents: DataFrame, around: int = 8, least: int = 3, generalise: float = 0.8,
                      remove: float = 0.95) -> DataFrame:
-    """``row`` (a document's hash) and ``words``: spans of words that reveal a value near them.
+    """``row`` (a document's hash) and ``words``: spans of words that reveal a protected value.
 
-    A pair of word and value counts with ``least`` different surroundings, so that
-    copies of one text prove nothing.  Word frequencies cover all documents.
+    A word and a value count as together in a document that holds both, at any distance.
+    Their pair needs ``least`` different surroundings of the value, so that copies of one
+    text prove nothing: one from each document, and all those with the word among the
+    ``around`` nearest.  Word frequencies cover all documents.
     """
 
     def mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            rows, words = [], []
+            found = []
             for row, text in zip(part.column("row").to_pylist(), part.column("text").to_pylist()):
-                spans = find_spans(text) if text else []
-                for i, start, end in _nearby(text, spans, around) if spans else ():
-                    span = spans[i]
-                    scene = text[max(0, span.start - 40):span.end + 40]
-                    rows.append((row, f"{span.kind}:{text[span.start:span.end].lower()}", scene, start, end))
-                    words.append(text[start:end])
-            if rows:
-                row, value, scene, start, end = zip(*rows)
-                terms = normal_words(pa.array(words, pa.string()))
+                seen = set()
+                for span in find_spans(text) if text else ():
+                    value, scene = _value_and_scene(text, span)
+                    found.append((row, value, scene, int(value not in seen)))
+                    seen.add(value)
+            if found:
+                row, value, scene, n = zip(*found)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row), pa.array(hash_strings(pa.array(value)).astype(np.int64)),
-                     pa.array(hash_strings(pa.array(scene)).astype(np.int64)),
-                     pa.array(hash_strings(terms).astype(np.int64)), pa.array(start, pa.int32()), pa.array(end, pa.int32())],
-                    ["row", "value", "scene", "term", "start", "end"])
+                     pa.array(hash_strings(pa.array(scene)).astype(np.int64)), pa.array(n)], ["row", "value", "scene", "n"])
+
+    def together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            held, size = [], 0
+            for text, wanted in zip(part.column("text").to_pylist(), part.column("values").to_pylist()):
+                spans, wanted = find_spans(text), set(wanted)
+                words = _free_words(text, spans)
+                if not words:
+                    continue
+                terms = np.unique(_hashed([text[start:end] for start, end in words]))
+                values, scenes = zip(*(_value_and_scene(text, span) for span in spans))
+                values = hash_strings(pa.array(values)).astype(np.int64).tolist()
+                scenes = hash_strings(pa.array(scenes)).astype(np.int64).tolist()
+                seen = set()
+                for value, scene in zip(values, scenes):
+                    if value in wanted and value not in seen:
+                        seen.add(value)
+                        held.append((np.full(len(terms), value), terms, np.full(len(terms), scene), np.ones(len(terms), np.int64)))
+                        size += len(terms)
+                        if size > BATCH_ROWS:
+                            yield _pair_rows(held)
+                            held, size = [], 0
+                near = [(i, text[start:end]) for i, start, end in _nearby(text, spans, around) if values[i] in wanted]
+                if near:
+                    at, words_near = zip(*near)
+                    held.append((np.array([values[i] for i in at]), _hashed(list(words_near)),
+                                 np.array([scenes[i] for i in at]), np.zeros(len(at), np.int64)))
+                    size += len(at)
+            if held:
+                yield _pair_rows(held)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -120,22 +166,68 @@ def disclosing_words(documents: DataFrame, around: int = 8, least: int = 3, gene
                 ["term", "n"])
 
     rows = documents.select("row", "text")
-    near = stored(rows.mapInArrow(mentions, "row long, value long, scene long, term long, start int, end int"), "mentions")
-    pairs = (near.groupBy("value", "term").agg(F.countDistinct("row").alias("together"),
-                                               F.countDistinct("scene").alias("scenes")).where(F.col("scenes") >= least))
-    values = near.groupBy("value").agg(F.countDistinct("row").alias("with_value"))
-    terms = rows.mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("with_term"))
     total = documents.count()
+    found = stored(rows.mapInArrow(mentions, "row long, value long, scene long, n long"), "mentions")
+    # A value with fewer surroundings can't have enough of them with any word.
+    values = stored(found.groupBy("value").agg(F.sum("n").alias("with_value"), F.countDistinct("scene").alias("scenes"))
+                    .where((F.col("scenes") >= least) & (F.col("with_value") < total)).drop("scenes"), "values")
+    holders = stored(found.join(values, "value").groupBy("row").agg(F.collect_set("value").alias("values")), "holders")
+    pairs = rows.join(holders, "row").select("text", "values").mapInArrow(
+        together, "value long, term long, scene long, n long")
+    pairs = (pairs.groupBy("value", "term", "scene").agg(F.sum("n").alias("n")).groupBy("value", "term")
+             .agg(F.sum("n").alias("together"), F.count("*").alias("scenes")).where(F.col("scenes") >= least))
+    terms = rows.mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("with_term"))
     content = F.log2(F.lit(float(total)) / F.col("with_value"))
     told = F.log2(F.col("together") * float(total) / (F.col("with_value") * F.col("with_term")))
-    judged = (pairs.join(values, "value").join(terms, "term").where(content > 0)
-              .withColumn("disclosure", told / content).where(F.col("disclosure") >= generalise))
     kind = F.when(F.max("disclosure") >= remove, REMOVED).otherwise(GENERALISED)
-    spans = near.join(stored(judged.select("value", "term", "disclosure"), "disclosures"), ["value", "term"])
-    return stored(spans.groupBy("row", "start", "end").agg(kind.alias("kind")).groupBy("row")
+    judged = stored(pairs.join(values, "value").join(terms, "term").withColumn("disclosure", told / content)
+                    .where(F.col("disclosure") >= generalise).groupBy("term").agg(kind.alias("kind")), "disclosures")
+    spans = _occurrences(rows, judged).join(judged, "term")
+    return stored(spans.groupBy("row", "start", "end").agg(F.first("kind").alias("kind")).groupBy("row")
                   .agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("words")), "disclosing")
 
 
+def _value_and_scene(text: str, span: Span) -> tuple[str, str]:
+    """A protected value's name, and the text around it."""
+    return f"{span.kind}:{text[span.start:span.end].lower()}", text[max(0, span.start - 40):span.end + 40]
+
+
+def _pair_rows(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], ["value", "term", "scene", "n"])
+
+
+def _occurrences(rows: DataFrame, judged: DataFrame) -> DataFrame:
+    """``row``, ``term``, ``start`` and ``end`` of all words that may be in ``judged``.
+
+    Every task holds a bitmap of the terms' last bits, of one size for any number of terms;
+    the caller's join drops what only shares those bits.
+    """
+    places = judged.select(F.col("term").bitwiseAND((1 << FILTER_BITS) - 1).alias("place")).distinct().toPandas()["place"]
+    marked = np.zeros(1 << FILTER_BITS, bool)
+    marked[places.to_numpy(np.int64)] = True
+    packed = np.packbits(marked)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = np.unpackbits(packed).astype(bool)
+        for part in text_slices(batches):
+            words = split_words(part.column("text"), lower=False)
+            terms = hash_strings(normal_words(words.vocabulary)).astype(np.int64)
+            hits = np.flatnonzero(bitmap[terms & ((1 << FILTER_BITS) - 1)][words.codes])
+            found = []
+            for doc in np.unique(words.doc[hits]).tolist():
+                text, row = part.column("text")[doc].as_py(), part.column("row")[doc].as_py()
+                for start, end in _free_words(text, find_spans(text)):
+                    found.append((row, start, end, text[start:end]))
+            if found:
+                row, start, end, word = zip(*found)
+                term = _hashed(list(word))
+                kept = pa.array(bitmap[term & ((1 << FILTER_BITS) - 1)])
+                yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(term), pa.array(start, pa.int32()),
+                                                  pa.array(end, pa.int32())], ["row", "term", "start", "end"]).filter(kept)
+
+    return rows.mapInArrow(find, "row long, term long, start int, end int")
+
+
 def with_private_spans(documents: DataFrame) -> DataFrame:
     """Add ``spans``, an array of (start, end, kind) by start, to documents with a ``text``.
 
