@@ -2,6 +2,6 @@
 
 Each module holds one operator over DataFrames: packing, n-gram scoring, URL
 filtering, personal-data removal, near-duplicate detection for texts and for
-embeddings, chat formatting, quality classification, web archives and
-benchmark decontamination.  ``queries`` applies them to the tables of a folder.
+embeddings, chat formatting, quality classification, web archives, benchmark
+decontamination, byte-level BPE, vector codes and spelling variants.  ``queries`` applies them to the tables of a folder.
 """

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import decontamination, embeddings, katz, neardup, packing, privacy, quality, urls, warc
-from shoplake.llm.scratch import new_folder
+from shoplake.llm import (
+    bpe, decontamination, embeddings, katz, neardup, packing, privacy, quality, urls, vector_codes, warc,
+)
+from shoplake.llm.scratch import new_folder, stored
 from shoplake.llm.tokens import default_ranks
 
 
@@ -96,3 +98,21 @@ def private_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in privacy.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(of(*privacy.KINDS)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that these decode to."""
+    encoded = bpe.encode_texts(_table(spark, source_dir, "documents"), default_ranks())
+    decoded = bpe.decode_ids(encoded, default_ranks())
+    return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def embedding_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector as 16 codes, with its error and the error of all vectors with its label."""
+    vectors = _table(spark, source_dir, "embeddings")
+    codebooks = vector_codes.train_codebooks(vectors)
+    coded = stored(vector_codes.encode_vectors(vectors, codebooks), "codes")
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(codebooks.sha256()).alias("codebooks_sha256"))
