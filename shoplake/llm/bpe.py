@@ -34,31 +34,35 @@ KNOWN_WORDS = 600_000  # a process remembers the ids of so many words
 # All places of that merge are contracted together, every other one in a run of overlapping
 # places: a merge of higher rank can't come between, as a pair that holds the new token
 # always ranks after it.  ``repeats`` counts the places of the merge right before a token.
+# Positions go on from word to word, so one order of a single number serves all windows.
 CONTRACT = """
 WITH RECURSIVE state(word, position, id, finished) AS (
     SELECT word, position, id, false FROM letters
     UNION ALL
     (WITH pairs AS (
         SELECT word, position, place, state.id, merges.id AS merged
-        FROM (SELECT word, position, id, lead(id) OVER tokens AS following, row_number() OVER tokens AS place
-              FROM state WHERE NOT finished WINDOW tokens AS (PARTITION BY word ORDER BY position)) AS state
+        FROM (SELECT word, position, id, row_number() OVER tokens AS place,
+                     CASE WHEN lead(word) OVER tokens = word THEN lead(id) OVER tokens END AS following
+              FROM state WHERE NOT finished WINDOW tokens AS (ORDER BY position)) AS state
         LEFT JOIN merges ON merges.first_id = state.id AND merges.second_id = state.following),
     ranked AS (
         SELECT pairs.*, lowest
         FROM pairs JOIN (SELECT word, min(merged) AS lowest FROM pairs GROUP BY word) USING (word)),
     runs AS (
-        SELECT *, place - 1 - coalesce(max(CASE WHEN merged IS DISTINCT FROM lowest THEN place END) OVER (
-            PARTITION BY word ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS repeats
+        SELECT *, place - 1 - coalesce(
+            last_value(CASE WHEN (merged = lowest) IS NOT TRUE THEN place END IGNORE NULLS)
+            OVER (ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS repeats
         FROM ranked)
     SELECT word, position, CASE WHEN merged = lowest THEN merged ELSE id END, lowest IS NULL
     FROM runs WHERE lowest IS NULL OR repeats % 2 = 0)
 )
-SELECT word, id FROM state WHERE finished ORDER BY word, position
+SELECT word, id FROM state WHERE finished ORDER BY position
 """
 
+# The database works in one thread, so rows are aggregated in the order of the inner query.
 DECODE = """
-SELECT text, unhex(string_agg(digits, '' ORDER BY position)) AS decoded
-FROM tokens JOIN vocabulary USING (id) GROUP BY text
+SELECT text, unhex(string_agg(digits, '')) AS decoded
+FROM (SELECT text, digits FROM tokens JOIN vocabulary USING (id) ORDER BY position) GROUP BY text
 """
 
 
@@ -154,8 +158,8 @@ class BytePairs:
         """Merge distinct words and remember their ids."""
         sizes = pc.binary_length(words).to_numpy().astype(np.int64)
         letters = self._byte_ids[np.frombuffer(b"".join(words.to_pylist()), np.uint8)]
-        merged = self._query(CONTRACT, "letters", id=letters, word=np.repeat(np.arange(len(words)), sizes),
-                             position=np.arange(len(letters)))
+        merged = self._query(CONTRACT, "letters", id=letters, word=np.repeat(np.arange(len(words), dtype=np.int32), sizes),
+                             position=np.arange(len(letters), dtype=np.int32))
         known, ids, lengths = self._known
         self._known = (pa.concat_arrays([known, words]), np.concatenate([ids, merged["id"].to_numpy()]),
                        np.concatenate([lengths, np.bincount(merged["word"].to_numpy(), minlength=len(words))]))
@@ -165,14 +169,16 @@ class BytePairs:
         split = self._pieces.split(pc.fill_null(texts, ""))
         encoded = pa.array(chain.from_iterable(split), pa.string()).dictionary_encode()
         words = encoded.dictionary.cast(pa.binary())
-        new = words.filter(pc.is_null(pc.index_in(words, self._known[0])))
-        if len(self._known[0]) + len(new) > KNOWN_WORDS:
+        entries = pc.index_in(words, self._known[0])
+        if len(self._known[0]) + entries.null_count > KNOWN_WORDS:
             self._known = self._vocabulary
-            new = words.filter(pc.is_null(pc.index_in(words, self._known[0])))
-        if len(new):
-            self._learn(new)
-        known, ids, lengths = self._known
-        codes = pc.index_in(words, known).to_numpy()[encoded.indices.to_numpy(zero_copy_only=False)]
+            entries = pc.index_in(words, self._known[0])
+        if entries.null_count:
+            new, first_new = entries.is_null(), len(self._known[0])
+            self._learn(words.filter(new))
+            entries = pc.replace_with_mask(entries, new, pa.array(np.arange(first_new, len(self._known[0]), dtype=np.int32)))
+        _, ids, lengths = self._known
+        codes = entries.to_numpy()[encoded.indices.to_numpy(zero_copy_only=False)]
         taken = lengths[codes]
         ends = np.cumsum(taken)
         starts = np.cumsum(lengths) - lengths
@@ -184,11 +190,11 @@ class BytePairs:
         """The bytes that each text's ids stand for."""
         numbers = [np.frombuffer(text or b"", "<u4") for text in ids.to_pylist()]
         flat = np.concatenate([np.empty(0, "<u4"), *numbers]).astype(np.int32)
-        text = np.repeat(np.arange(len(numbers)), [len(n) for n in numbers])
+        text = np.repeat(np.arange(len(numbers), dtype=np.int32), [len(n) for n in numbers])
         decoded = [[] for _ in numbers]
         for start in range(0, len(flat), DECODED_AT_ONCE):
             part = slice(start, start + DECODED_AT_ONCE)
-            found = self._query(DECODE, "tokens", id=flat[part], text=text[part], position=np.arange(len(flat[part])))
+            found = self._query(DECODE, "tokens", id=flat[part], text=text[part], position=np.arange(len(flat[part]), dtype=np.int32))
             for at, piece in zip(found["text"].to_pylist(), found["decoded"].to_pylist()):
                 decoded[at].append(piece)
         return [b"".join(pieces) for pieces in decoded]
