@@ -11,7 +11,7 @@ depend on how the topic is cut into batches.  State holds lines of the last minu
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,9 +20,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from shoplake.functions.timefmt import tumbling
 from shoplake.operators import changes as ch
+from shoplake.operators.trade import MONEY, after, latest_inserts
 from shoplake.operators.trade_arrival import line_revisions
-from shoplake.operators.trade_summaries import sku_order_window_summary
+from shoplake.operators.trade_summaries import province_order_window_summary, sku_order_window_summary
+from shoplake.sources.sinks import write_partitions
+from shoplake.streaming.arrival import open_rows
 
 AMOUNTS = ["split_original_amount", "split_activity_amount", "split_coupon_amount", "split_total_amount"]
 REDELIVERY_SECONDS = 3600  # a revision that is sent again within this time of its line's last one is skipped
@@ -120,3 +124,80 @@ def sku_summary_stream(topic: DataFrame, catalogue: DataFrame, out_dir: str, che
     summary = sku_order_window_summary(settled, catalogue, seconds, "settled_at")
     return (summary.writeStream.outputMode("append").format("parquet").partitionBy("cur_date").option("path", out_dir)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+
+
+def retraction_processor(retract_seconds: int, remember_seconds: int) -> StatefulProcessor:
+    """Gives each revision's amount, less that of the line's revision before if that one arrived
+    at most ``retract_seconds`` earlier.
+
+    A line is forgotten ``remember_seconds`` of event time after its last revision, which must be
+    longer than event times can run ahead of arrival times.
+    """
+
+    class Retraction(StatefulProcessor):
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.handle = handle
+            self.last = handle.getValueState("last", "arrival long, cents long, versions array<long>")
+
+        def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+            revisions = pd.concat(list(rows)).sort_values("seq")  # a few corrections of one line
+            arrival, cents, versions = self.last.get() if self.last.exists() else (None, 0, [])
+            versions, kept, signed = list(versions), [], []
+            for row in revisions.itertuples():
+                kept.append(row.version not in versions)
+                if not kept[-1]:
+                    continue
+                recent = arrival is not None and row.arrival - arrival <= retract_seconds * 1_000_000
+                signed.append(row.cents - (cents if recent else 0))
+                arrival, cents = row.arrival, row.cents
+                versions.append(row.version)
+            self.last.update((arrival, cents, versions))
+            for timer in list(self.handle.listTimers()):
+                self.handle.deleteTimer(timer)
+            newest = int(revisions["event_time"].max().timestamp() * 1000)
+            self.handle.registerTimer(max(newest, timerValues.getCurrentWatermarkInMs()) + remember_seconds * 1000)
+            if signed:
+                yield revisions.loc[kept, ["order_id", "event_time"]].assign(cents=signed)
+
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+            self.last.clear()
+            return iter([])
+
+        def close(self) -> None:
+            pass
+
+    return Retraction()
+
+
+def order_amounts(revisions: DataFrame, seconds: int = 4, retract_seconds: int = 10,
+                  remember_seconds: int = REDELIVERY_SECONDS) -> DataFrame:
+    """``order_id``, ``ts`` and ``split_total_amount`` of each order and closed window, where ``ts`` is the window's start.
+
+    ``revisions`` are landed in order; those of windows that were closed when they arrived don't count.
+    """
+    rows = open_rows(revisions, "event_time", seconds).withWatermark("event_time", f"{seconds} seconds").select(
+        "id", "order_id", "event_time", "seq", "version", F.unix_micros("arrival_ts").alias("arrival"),
+        (F.col("split_total_amount") * 100).cast("long").alias("cents"))
+    signed = rows.groupBy("id").transformWithStateInPandas(
+        retraction_processor(retract_seconds, remember_seconds), "order_id string, event_time timestamp, cents long",
+        "Append", "EventTime", eventTimeColumnName="event_time")
+    sums = signed.groupBy(tumbling(F.col("event_time"), seconds).alias("w"), "order_id").agg(F.sum("cents").alias("cents"))
+    return sums.select("order_id", F.col("w.start").alias("ts"), (F.col("cents").cast("decimal(18,0)") / 100).cast(MONEY).alias("split_total_amount"))
+
+
+def province_summary_stream(revisions: DataFrame, lookups: Callable[[], DataFrame], out_dir: str, checkpoint: str,
+                            seconds: int = 4, trigger: dict | None = None) -> StreamingQuery:
+    """Orders and amounts per province and window; each window is written once, when it has closed.
+
+    ``revisions`` are rows of :func:`revision_rows`, landed and read in order.  ``lookups`` gives the changes of
+    ``order_info`` and ``base_province`` landed so far; an order must have been landed when its window closes.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        changes = lookups()
+        orders = latest_inserts(changes, "order_info").select(after("id").alias("order_id"), after("province_id").alias("province_id"))
+        summary = province_order_window_summary(batch.join(orders, "order_id"), changes, seconds)
+        write_partitions(summary.withColumn("batch_id", F.lit(batch_id)), out_dir, ["cur_date", "batch_id"])
+
+    return (order_amounts(revisions, seconds).writeStream.outputMode("append").foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
