@@ -15,16 +15,18 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.operators.arrival import not_late, prior_max
+from shoplake.operators.changes import latest_per_key
 from shoplake.sources.sinks import write_partitions
 
 MARK = "mark"
 
 
 def land_in_order(rows: DataFrame, order_col: str, time_col: str, store: str, checkpoint: str,
-                  trigger: dict | None = None) -> StreamingQuery:
+                  copies: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Land ``rows`` under ``store`` with ``mark``, the largest ``time_col`` of all rows with a smaller ``order_col``.
 
-    ``order_col`` must increase from batch to batch.  Rows without a time are left out.  Each
+    ``order_col`` must increase from batch to batch.  Rows without a time are left out, and so are all
+    but the first of a batch's rows with equal ``copies``; the summaries skip copies in later batches.  Each
     batch has its own partition and leaves one row with its mark for the next, so a
     batch repeated after a failure gives the same rows.
     """
@@ -34,7 +36,10 @@ def land_in_order(rows: DataFrame, order_col: str, time_col: str, store: str, ch
         earlier = F.lit(None).cast("timestamp")
         if batch_id:
             earlier = F.lit(spark.read.schema("newest timestamp").parquet(f"{store}/marks/batch_id={batch_id - 1}").first().newest)
-        timed = batch.where(F.col(time_col).isNotNull()).persist()
+        timed = batch.where(F.col(time_col).isNotNull())
+        if copies:
+            timed = latest_per_key(timed.withColumn("later", -F.col(order_col)), [copies], ["later"]).drop("later")
+        timed = timed.persist()
         marked = prior_max(timed, order_col, time_col, MARK).withColumn(MARK, F.greatest(MARK, earlier.cast("timestamp")))
         write_partitions(marked.withColumn("batch_id", F.lit(batch_id)), f"{store}/rows", ["batch_id"])
         newest = timed.agg(F.greatest(F.max(time_col), earlier.cast("timestamp")).alias("newest"))

@@ -35,6 +35,7 @@ from shoplake.operators import changes as ch
 from shoplake.operators import logs as lg
 from shoplake.operators import trade as td
 from shoplake.operators.keywords import search_phrases
+from shoplake.streaming.arrival import MARK, open_rows
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -58,6 +59,19 @@ def parse_log_stream(topic: DataFrame) -> DataFrame:
                     ts.alias("ts"), F.timestamp_millis(ts).alias("event_time")))
 
 
+def page_rows(topic: DataFrame) -> DataFrame:
+    """Page views of a log topic stream, as the summaries read them; ``value`` is a digest of the message."""
+    common = F.col("common")
+    return (parse_log_stream(topic).where(F.col("start").isNull() & F.col("ts").isNotNull())
+            .select("msg_id", *(common[c].alias(c) for c in ("mid", "uid", "vc", "ch", "ar", "is_new")), "page", "event_time",
+                    F.sha2("value", 256).alias("value")))
+
+
+def _open_pages(source: DataFrame, seconds: int, delay_seconds: int = 0) -> DataFrame:
+    """Page rows of a topic, or the landed ones whose window was open when they arrived."""
+    return open_rows(source if MARK in source.columns else page_rows(source), "event_time", seconds, delay_seconds)
+
+
 def first_of_day_processor(window_ms: int, delay_ms: int, order_col: str, time_col: str) -> StatefulProcessor:
     """A processor that, per key, drops rows whose window has closed and flags
     (``is_first`` = 1) the first arrival of each UTC day; ``prev_day`` is the
@@ -125,19 +139,15 @@ def _write_summary(df: DataFrame, out_dir: str, checkpoint: str, trigger: dict |
     return writer.start()
 
 
-def traffic_summary_stream(topic: DataFrame, out_dir: str, checkpoint: str, seconds: int = 10,
+def traffic_summary_stream(source: DataFrame, out_dir: str, checkpoint: str, seconds: int = 10,
                            trigger: dict | None = None) -> StreamingQuery:
     """Traffic summary per window and vc, ch, ar, is_new, appended when each window closes.
 
     The new-visitor flag is the one sent; the repaired flag needs the device's
     first-ever record, which the batch repair job provides.
     """
-    pages = (parse_log_stream(topic)
-             .where(F.col("start").isNull() & F.col("common.mid").isNotNull() & F.col("ts").isNotNull())
-             .select("msg_id", F.col("common.mid").alias("mid"), F.col("common.vc").alias("vc"),
-                     F.col("common.ch").alias("ch"), F.col("common.ar").alias("ar"),
-                     F.col("common.is_new").alias("is_new"), F.col("page.last_page_id").alias("last_page_id"),
-                     F.col("page.during_time").alias("during_time"), "event_time", "value"))
+    pages = _open_pages(source, seconds).where(F.col("mid").isNotNull()).select(
+        "msg_id", "mid", "vc", "ch", "ar", "is_new", "page.last_page_id", "page.during_time", "event_time", "value")
     pages = pages.withWatermark("event_time", f"{seconds} seconds").dropDuplicatesWithinWatermark(["value"])
     flagged = _flag_first(pages.drop("value"), "mid", seconds, "msg_id", "event_time")
     agg = (flagged.groupBy(tumbling(F.col("event_time"), seconds).alias("w"), "vc", "ch", "ar", "is_new")
@@ -149,13 +159,12 @@ def traffic_summary_stream(topic: DataFrame, out_dir: str, checkpoint: str, seco
     return _write_summary(out, out_dir, checkpoint, trigger)
 
 
-def login_summary_stream(topic: DataFrame, out_dir: str, checkpoint: str, seconds: int = 10,
+def login_summary_stream(source: DataFrame, out_dir: str, checkpoint: str, seconds: int = 10,
                          back_days: int = 8, trigger: dict | None = None) -> StreamingQuery:
     """Unique and returning logged-in users per window, decided in arrival order."""
-    uid, last = F.col("common.uid"), F.col("page.last_page_id")
+    uid, last = F.col("uid"), F.col("page.last_page_id")
     is_login = uid.isNotNull() & (uid != "") & (last.isNull() | (last == "") | (last == "login"))
-    pages = (parse_log_stream(topic).where(F.col("start").isNull() & F.col("ts").isNotNull())
-             .select("msg_id", uid.alias("uid"), is_login.alias("is_login"), "event_time", "value")
+    pages = (_open_pages(source, seconds).select("msg_id", "uid", is_login.alias("is_login"), "event_time", "value")
              .withWatermark("event_time", f"{seconds} seconds"))
     # All pages move the watermark: a condition on the event time stays behind it.
     logins = (pages.where(F.when(F.col("event_time").isNotNull(), F.col("is_login"))).drop("is_login")
@@ -169,7 +178,7 @@ def login_summary_stream(topic: DataFrame, out_dir: str, checkpoint: str, second
     return _write_summary(agg.select(*window_labels(F.col("w")), "back_ct", "uu_ct"), out_dir, checkpoint, trigger)
 
 
-def keyword_summary_stream(topic: DataFrame, lexicon: list[str], out_dir: str, checkpoint: str,
+def keyword_summary_stream(source: DataFrame, lexicon: list[str], out_dir: str, checkpoint: str,
                            seconds: int = 10, delay_seconds: int = 3, trigger: dict | None = None) -> StreamingQuery:
     """Keyword counts per window; keywords of closed windows are dropped.
 
@@ -177,7 +186,7 @@ def keyword_summary_stream(topic: DataFrame, lexicon: list[str], out_dir: str, c
     time: a keyword is kept as long as its window may be open.
     """
     pattern = keyword_pattern(lexicon)
-    pages = parse_log_stream(topic).where(F.col("start").isNull() & F.col("ts").isNotNull())
+    pages = _open_pages(source, seconds, delay_seconds)
     pages = pages.withWatermark("event_time", f"{delay_seconds + seconds} seconds").dropDuplicatesWithinWatermark(["value"])
     kws = (search_phrases(pages)
            .select("event_time", F.explode(tokens(nfkc_lower(F.col("page.item")), pattern)).alias("keyword")))
@@ -187,11 +196,16 @@ def keyword_summary_stream(topic: DataFrame, lexicon: list[str], out_dir: str, c
                           out_dir, checkpoint, trigger)
 
 
-def cart_add_summary_stream(topic: DataFrame, out_dir: str, checkpoint: str, seconds: int = 2,
+def cart_rows(topic: DataFrame) -> DataFrame:
+    """Cart additions of a change topic stream."""
+    return td.cart_add_fact(ch.decode_changes(topic, deduplicate=False, tables=("cart_info",)))
+
+
+def cart_add_summary_stream(source: DataFrame, out_dir: str, checkpoint: str, seconds: int = 2,
                             trigger: dict | None = None) -> StreamingQuery:
     """Daily first cart-adding users per window, appended as windows close."""
-    decoded = ch.decode_changes(topic, deduplicate=False)
-    adds = (td.cart_add_fact(decoded).where(F.col("user_id").isNotNull())
+    rows = open_rows(source if MARK in source.columns else cart_rows(source), "ts", seconds)
+    adds = (rows.where(F.col("user_id").isNotNull())
             .withWatermark("ts", f"{seconds} seconds"))
     flagged = _flag_first(adds, "user_id", seconds, "seq", "ts")
     agg = (flagged.where(F.col("is_first") == 1)
