@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.text import keyword_pattern, nfkc_lower, tokens
 from shoplake.functions.timefmt import tumbling, window_labels
+from shoplake.functions.words import segments
 
 
 def search_phrases(pages: DataFrame) -> DataFrame:
@@ -22,13 +22,9 @@ def search_keywords(pages: DataFrame, lexicon: list[str], extra: list[str] | Non
     Phrases are NFKC-normalised and lower-cased; ``lexicon`` must already be
     (see :func:`shoplake.functions.text.normalised_lexicon`).
     """
-    pattern = keyword_pattern(lexicon)
-    phrases = search_phrases(pages).select("msg_id", "event_time", *(extra or []),
-                                           nfkc_lower(F.col("page.item")).alias("phrase"))
-    return (phrases.select("msg_id", "event_time", *(extra or []),
-                           F.posexplode(tokens(F.col("phrase"), pattern)).alias("pos", "keyword"))
-            .select("msg_id", F.col("pos").cast("int").alias("pos"), "keyword", "event_time",
-                    *(extra or [])))
+    keywords = F.posexplode(segments(F.col("page.item"), lexicon)).alias("pos", "keyword")
+    return (search_phrases(pages).select("msg_id", "event_time", *(extra or []), keywords)
+            .select("msg_id", F.col("pos").cast("int").alias("pos"), "keyword", "event_time", *(extra or [])))
 
 
 def keyword_window_summary(keywords: DataFrame, seconds: int = 10) -> DataFrame:

@@ -38,12 +38,18 @@ WORD_LIST_SCHEMA = T.StructType([
     T.StructField("word", T.StringType()),
 ])
 
+DICTIONARY_SCHEMA = T.StructType([
+    T.StructField("word_id", T.LongType()),
+    T.StructField("word", T.StringType()),
+])
+
 # Topic and lookup names as landed in a source folder.
 APP_LOG_TOPIC = "app_log_msgs"
 DB_CHANGE_TOPIC = "db_change_msgs"
 CONFIG_CHANGE_TOPIC = "config_change_msgs"
 CATEGORY_COMPARE_TABLE = "category_compare_dic"
 WORD_LIST_TABLE = "word_lists"
+DICTIONARY_TABLE = "segment_dictionary"
 
 _SCHEMAS = {
     APP_LOG_TOPIC: APP_LOG_SCHEMA,
@@ -51,6 +57,7 @@ _SCHEMAS = {
     CONFIG_CHANGE_TOPIC: CHANGE_TOPIC_SCHEMA,
     CATEGORY_COMPARE_TABLE: CATEGORY_COMPARE_SCHEMA,
     WORD_LIST_TABLE: WORD_LIST_SCHEMA,
+    DICTIONARY_TABLE: DICTIONARY_SCHEMA,
 }
 
 

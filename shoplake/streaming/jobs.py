@@ -29,8 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from shoplake.functions.jsontext import integer_text, is_json_object, parse_object, quote_decimals
-from shoplake.functions.text import keyword_pattern, nfkc_lower, tokens
 from shoplake.functions.timefmt import tumbling, window_labels
+from shoplake.functions.words import segments
 from shoplake.operators import changes as ch
 from shoplake.operators import logs as lg
 from shoplake.operators import trade as td
@@ -185,11 +185,10 @@ def keyword_summary_stream(source: DataFrame, lexicon: list[str], out_dir: str,
     The watermark lies a window behind the delay, since Spark drops rows by their own
     time: a keyword is kept as long as its window may be open.
     """
-    pattern = keyword_pattern(lexicon)
     pages = _open_pages(source, seconds, delay_seconds)
     pages = pages.withWatermark("event_time", f"{delay_seconds + seconds} seconds").dropDuplicatesWithinWatermark(["value"])
     kws = (search_phrases(pages)
-           .select("event_time", F.explode(tokens(nfkc_lower(F.col("page.item")), pattern)).alias("keyword")))
+           .select("event_time", F.explode(segments(F.col("page.item"), lexicon)).alias("keyword")))
     agg = (kws.groupBy(tumbling(F.col("event_time"), seconds).alias("w"), "keyword")
            .agg(F.count(F.lit(1)).alias("keyword_count")))
     return _write_summary(agg.select(*window_labels(F.col("w")), "keyword", "keyword_count"),

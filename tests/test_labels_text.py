@@ -4,7 +4,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from builders import change_topic, env_a, log, ms, topic
-from shoplake.functions.text import keyword_pattern, normalised_lexicon
+from shoplake.functions.text import normalised_lexicon
+from shoplake.functions.words import segments
 from shoplake.operators import changes as ch
 from shoplake.operators import keywords as kw
 from shoplake.operators import labels as lb
@@ -72,7 +73,6 @@ def test_comment_order_pairs_and_dedup(spark):
 
 def test_keyword_tokenising(spark):
     lexicon = normalised_lexicon(["性价比", "TCL", "手机", "小米手机", ""])
-    pattern = keyword_pattern(lexicon)
     values = [log("m", ms(1), page={"page_id": "good_list", "last_page_id": "search", "item_type": "keyword",
                                      "item": "小米手机ＴＣＬ电视 abc-12 性价比!!"})]
     pages = lg.page_logs(lg.parse_app_logs(topic(spark, values)))
@@ -83,8 +83,7 @@ def test_keyword_tokenising(spark):
 def test_keyword_law_case_and_width(spark):
     lexicon = normalised_lexicon(["Tcl"])
     df = spark.createDataFrame([("ＴＣＬ",), ("tcl",), ("TCL",)], "p string")
-    from shoplake.functions.text import nfkc_lower, tokens
-    got = [r.t for r in df.select(tokens(nfkc_lower(F.col("p")), keyword_pattern(lexicon)).alias("t")).collect()]
+    got = [r.t for r in df.select(segments(F.col("p"), lexicon).alias("t")).collect()]
     assert got == [["tcl"]] * 3
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import env_a, log, ms, topic
-from shoplake.functions.text import contained_words
+from shoplake.functions.words import contained_words
 from shoplake.operators import changes as ch
 from shoplake.operators import logs as lg
 from shoplake.operators.bloom import bloom_dedup
