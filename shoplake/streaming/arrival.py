@@ -19,16 +19,18 @@ from shoplake.operators.changes import latest_per_key
 from shoplake.sources.sinks import write_partitions
 
 MARK = "mark"
+RESENT_SECONDS = 3600
 
 
 def land_in_order(rows: DataFrame, order_col: str, time_col: str, store: str, checkpoint: str,
                   copies: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Land ``rows`` under ``store`` with ``mark``, the largest ``time_col`` of all rows with a smaller ``order_col``.
 
-    ``order_col`` must increase from batch to batch.  Rows without a time are left out, and so are all
-    but the first of a batch's rows with equal ``copies``; the summaries skip copies in later batches.  Each
-    batch has its own partition and leaves one row with its mark for the next, so a
-    batch repeated after a failure gives the same rows.
+    ``order_col`` must increase from batch to batch.  Rows without a time are left out.  Of rows with
+    equal ``copies`` whose ``arrival_ts`` lie within ``RESENT_SECONDS``, only the first is landed.
+
+    Each batch has its own partition and leaves one row with its mark for the next, so a batch
+    repeated after a failure gives the same rows.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -39,6 +41,11 @@ def land_in_order(rows: DataFrame, order_col: str, time_col: str, store: str, ch
         timed = batch.where(F.col(time_col).isNotNull())
         if copies:
             timed = latest_per_key(timed.withColumn("later", -F.col(order_col)), [copies], ["later"]).drop("later")
+            first = timed.agg(F.min("arrival_ts")).first()[0]
+            if batch_id and first:
+                landed = spark.read.schema(T.StructType([*batch.schema.fields, T.StructField("batch_id", T.LongType())])).parquet(f"{store}/rows")
+                recent = F.col("arrival_ts") >= F.lit(first) - F.expr(f"INTERVAL {RESENT_SECONDS} SECONDS")
+                timed = timed.join(landed.where((F.col("batch_id") < batch_id) & recent).select(copies), copies, "left_anti")
         timed = timed.persist()
         marked = prior_max(timed, order_col, time_col, MARK).withColumn(MARK, F.greatest(MARK, earlier.cast("timestamp")))
         write_partitions(marked.withColumn("batch_id", F.lit(batch_id)), f"{store}/rows", ["batch_id"])

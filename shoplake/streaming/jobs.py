@@ -63,7 +63,7 @@ def page_rows(topic: DataFrame) -> DataFrame:
     """Page views of a log topic stream, as the summaries read them; ``value`` is a digest of the message."""
     common = F.col("common")
     return (parse_log_stream(topic).where(F.col("start").isNull() & F.col("ts").isNotNull())
-            .select("msg_id", *(common[c].alias(c) for c in ("mid", "uid", "vc", "ch", "ar", "is_new")), "page", "event_time",
+            .select("msg_id", "arrival_ts", *(common[c].alias(c) for c in ("mid", "uid", "vc", "ch", "ar", "is_new")), "page", "event_time",
                     F.sha2("value", 256).alias("value")))
 
 
