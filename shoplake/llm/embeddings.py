@@ -1,10 +1,11 @@
-"""Near-duplicate embeddings by repeated grouping with random hyperplanes.
-
-In each pass vectors with the same signs on a few random hyperplanes form a group,
-and all pairs of a group are compared, however large it is.  A close pair shares its
-signs with a chance that depends on its own angle only, so the number of passes holds
-for any distribution of the vectors.  Links of all passes form the components; inside
-them all pairs are compared to count the links exactly.
+"""Near-duplicate embeddings by sorted projection passes.
+
+In each pass vectors are ordered by their signs on a few random hyperplanes, concatenated, and
+the order is cut into windows of neighbours, in which all pairs are compared.  Vectors with
+equal signs always share a window: where a dense cluster makes such a run longer than a window, it is
+compared block by block.  A close pair has equal signs with a chance that depends on its own
+angle only, so the number of passes holds for any distribution of the vectors.  Links of all
+passes form the components; inside them all pairs are compared to count the links exactly.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.components import connected_components
@@ -37,11 +38,11 @@ def same_sign(vectors: DataFrame, n: int) -> np.ndarray:
 
 
 def plan_passes(n: int, chances: np.ndarray, threshold: float, window: int, miss: float, block: int) -> tuple[int, int]:
-    """Hyperplanes of a pass, and passes after which a pair at ``threshold`` shared no group
+    """Hyperplanes of a pass, and passes after which a pair at ``threshold`` never had equal signs
     with a chance of at most ``miss``.
 
-    Evenly spread vectors get groups of about ``window``.  Where the sampled ``chances`` show
-    denser ones, more planes are taken as long as smaller groups save more than further
+    Evenly spread vectors get runs of about ``window``.  Where the sampled ``chances`` show
+    denser ones, more planes are taken as long as shorter runs save more than further
     passes cost; comparing with ``block`` others counts as much as moving a vector.
     """
     fewest = max(0, math.ceil(math.log2(max(n, 1) / window)))
@@ -82,22 +83,32 @@ def joining_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> li
     return found
 
 
-def _in_blocks(rows: DataFrame, keys: list[str], blocks: DataFrame, *columns: str) -> DataFrame:
-    """Rows dealt out so that each two blocks of a group (rows with equal ``keys``) meet in one ``task``.
-
-    ``blocks`` holds their number for groups of more than one.
-    """
+def _in_blocks(rows: DataFrame, keys: list[str], *columns: str) -> DataFrame:
+    """Rows dealt out so that each two ``blocks`` of a group (rows with equal ``keys``) meet in one ``task``."""
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    placed = (rows.join(blocks, keys, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("own", own)
+    placed = (rows.withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     task = F.xxhash64(*keys, F.least("own", "other"), F.greatest("own", "other"))
     return (placed.select(task.alias("task"), "id", "own", "other", "embedding", *columns).repartition("task")
             .sortWithinPartitions("task"))
 
 
-def _block_counts(rows: DataFrame, keys: list[str], block: int) -> DataFrame:
-    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    return stored(counts.where("blocks > 1"), "blocks")
+def _blocks(size: Column, block: int) -> Column:
+    return F.ceil(size / block).cast("int").alias("blocks")
+
+
+def neighbour_windows(codes: DataFrame, window: int, block: int) -> DataFrame:
+    """The ``window`` of each ``turn`` and ``code``, and its number of ``blocks``.
+
+    In the order of the codes, a window takes those that start within ``window`` places.  A code with more
+    vectors than that has a window of its own.
+    """
+    counts = codes.groupBy("turn", "code").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("turn").orderBy("code").rowsBetween(Window.unboundedPreceding, -1)
+    place = F.floor(F.coalesce(F.sum("n").over(earlier), F.lit(0)) / window)
+    placed = counts.withColumn("window", 2 * place + F.when(F.col("n") > window, 1).otherwise(0))
+    size = F.sum("n").over(Window.partitionBy("turn", "window"))
+    return stored(placed.select("turn", "code", "window", _blocks(size, block)), "windows")
 
 
 def _compared(batches: Iterator[pa.RecordBatch],
@@ -119,8 +130,8 @@ def _compared(batches: Iterator[pa.RecordBatch],
         yield rows, left, right, linked
 
 
-def group_links(vectors: DataFrame, planes: int, passes: int, threshold: float, block: int, seed: int = 0) -> DataFrame:
-    """Links ``a``, ``b`` that connect all vectors which link and share a group in some pass."""
+def window_links(vectors: DataFrame, planes: int, passes: int, threshold: float, window: int, block: int, seed: int = 0) -> DataFrame:
+    """Links ``a``, ``b`` that connect all vectors which link and share a window in some pass."""
 
     def projected(with_vectors: bool):
         names = ["turn", "code", "id", "embedding"] if with_vectors else ["turn", "code"]
@@ -135,7 +146,7 @@ def group_links(vectors: DataFrame, planes: int, passes: int, threshold: float,
                         normals[size] = np.random.default_rng([seed, int(size)]).standard_normal((passes, size, planes))
                     unit = _unit(rows.column("embedding"))
                     for turn in range(passes):
-                        code = (unit @ normals[size][turn] > 0) @ (1 << np.arange(planes, dtype=np.int64))
+                        code = (unit @ normals[size][turn] > 0) @ (1 << np.arange(planes, dtype=np.int64)[::-1])
                         columns = [pa.array(np.full(len(code), turn * 1_000_000 + size, np.int64)),
                                    pa.array(code.astype(np.int64)), rows.column("id"), rows.column("embedding")]
                         yield pa.RecordBatch.from_arrays(columns[:len(names)], names)
@@ -151,10 +162,9 @@ def group_links(vectors: DataFrame, planes: int, passes: int, threshold: float,
 
     kind = vectors.schema["embedding"].dataType.simpleString()
     sized = vectors.withColumn("size", F.size("embedding").cast("long")).select("id", "size", "embedding")
-    keys = ["turn", "code"]
-    blocks = _block_counts(sized.mapInArrow(projected(False), "turn long, code long"), keys, block)
+    windows = neighbour_windows(sized.mapInArrow(projected(False), "turn long, code long"), window, block)
     coded = sized.mapInArrow(projected(True), f"turn long, code long, id long, embedding {kind}")
-    return _in_blocks(coded, keys, blocks).mapInArrow(link, "a long, b long")
+    return _in_blocks(coded.join(windows, ["turn", "code"]), ["turn", "window"]).mapInArrow(link, "a long, b long")
 
 
 def count_links(members: DataFrame, threshold: float, block: int) -> DataFrame:
@@ -171,7 +181,8 @@ def count_links(members: DataFrame, threshold: float, block: int) -> DataFrame:
             if left[0] != right[0]:
                 yield pa.RecordBatch.from_arrays([pa.array(ids[right]), pa.array(n[left] @ linked)], ["id", "links"])
 
-    placed = _in_blocks(members, ["component"], _block_counts(members, ["component"], block), "n")
+    sizes = members.groupBy("component").agg(_blocks(F.count("*"), block))
+    placed = _in_blocks(members.join(sizes, "component"), ["component"], "n")
     return placed.mapInArrow(count, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
 
 
@@ -191,7 +202,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95, windo
     distinct = stored(distinct.withColumn("id", F.monotonically_increasing_id()), "vectors")
     n = distinct.count()
     planes, passes = plan_passes(n, same_sign(distinct, n), threshold, window, miss, block)
-    components = stored(connected_components(group_links(distinct, planes, passes, threshold, block)), "components")
+    components = stored(connected_components(window_links(distinct, planes, passes, threshold, window, block)), "components")
     members = distinct.join(components, "id")
     links = count_links(members, threshold, block)
     names = members.groupBy("component").agg(F.min("first").alias("component_id"))

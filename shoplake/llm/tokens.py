@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
@@ -20,6 +20,7 @@ _SPACE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}
 # A space between white space: there a text can't be cut before each space.
 _LONG_GAP = f"{_SPACE} (?:{_SPACE}|$)|^ (?:{_SPACE}|$)"
 _OPEN_END = f"^$|^{_SPACE}|{_SPACE}$"
+END_OF_TEXT = "<|endoftext|>"  # one token wherever it stands, the first id after the ranks
 
 
 def default_ranks() -> str:
@@ -36,8 +37,9 @@ class WordTokenizer:
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.size = len(ranks) + 1
-        self._encode = tiktoken.Encoding("words", pat_str=PIECES, mergeable_ranks=ranks,
-                                         special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("words", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+        self._encode = encoding.encode_ordinary
+        self._encode_whole = partial(encoding.encode, allowed_special="all")
         self._spaced = np.zeros(self.size, bool)
         self._spaced[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
 
@@ -63,7 +65,7 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, text after text, and the number of ids of each text."""
         texts = pc.fill_null(texts, "")
-        whole = pc.match_substring_regex(texts, _LONG_GAP).to_numpy(zero_copy_only=False)
+        whole = pc.or_(pc.match_substring_regex(texts, _LONG_GAP), pc.match_substring(texts, END_OF_TEXT)).to_numpy(zero_copy_only=False)
         plain = pc.if_else(pa.array(whole), "", texts)
         lists = pc.split_pattern(plain, " ")
         sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -76,7 +78,7 @@ class WordTokenizer:
         ids, starts, lengths = self._words(encoded.dictionary)
         codes = encoded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
         codes[first] = len(lengths) + np.arange(len(texts))  # a text's first word has no space before it
-        opened = [self._encode(opening) for opening in openings]
+        opened = [self._encode_whole(opening) for opening in openings]
         more = np.array([len(x) for x in opened], np.int64)
         starts = np.concatenate([starts, len(ids) + np.cumsum(more) - more])
         lengths = np.concatenate([lengths, more])
