@@ -27,7 +27,6 @@ WINDOWS = ("conv_id long, window long, text string, repeated_turns int, n_tokens
            "loss array<struct<start: int, end: int>>")
 _TURN = re.compile(re.escape(TURN) + "(.*?)" + re.escape(TEXT) + "(.*?)" + re.escape(END), re.DOTALL)
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
-_CONTROL_TOKENS = 12  # of the three control strings, at most
 
 
 def escape(text: str) -> str:
@@ -41,7 +40,11 @@ def unescape(text: str) -> str:
 class Turn(NamedTuple):
     role: str
     text: str
-    tokens: int
+    tokens: int  # of the formatted turn
+
+
+def _head(role: str) -> str:
+    return f"{TURN}{escape(role)}{TEXT}"
 
 
 class Windows:
@@ -76,7 +79,7 @@ class Windows:
     def formatted(self) -> tuple:
         parts, loss, at = [], [], 0
         for i, turn in enumerate(self.turns):
-            head, text = f"{TURN}{escape(turn.role)}{TEXT}", escape(turn.text)
+            head, text = _head(turn.role), escape(turn.text)
             if turn.role == "assistant" and i >= self.repeated:
                 loss.append({"start": at + len(head), "end": at + len(head) + len(text)})
             parts.append(f"{head}{text}{END}")
@@ -99,22 +102,27 @@ def format_windows(conversations: DataFrame, ranks_path: str, budget: int = 2048
 
     Turns are taken by ``turn``, then role and text; null roles and texts are
     empty; repeated rows are turns of their own; rows without ``conv_id`` form one
-    conversation.  No turn is cut: one over the budget fills a window alone, but
+    conversation.  The budget holds for the formatted text.  No turn is cut: one over the budget fills a window alone, but
     for the system turn.  A conversation is read as a stream, so its length
     does not matter to memory.  An empty table gives no rows.
     """
 
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            texts = zip(part.column("role").to_pylist(), part.column("text").to_pylist())
+            formatted = pa.array([f"{_head(role)}{escape(text)}{END}" for role, text in texts], pa.string())
+            sizes = pa.array(tokenizer(ranks_path).encode(formatted)[1], pa.int64())
+            yield pa.RecordBatch.from_arrays([*part.columns, sizes], [*part.schema.names, "tokens"])
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, current, rows, size = tokenizer(ranks_path), None, [], 0
+        current, rows, size = None, [], 0
         for part in text_slices(batches):
-            sizes = encoder.encode(part.column("text"))[1].tolist()
-            columns = (part.column(c).to_pylist() for c in ("conv_id", "role", "text"))
-            for conv_id, role, text, tokens in zip(*columns, sizes):
+            for conv_id, role, text, tokens in zip(*(part.column(c).to_pylist() for c in ("conv_id", "role", "text", "tokens"))):
                 if current is None or conv_id != current.conv_id:
                     if current is not None:
                         rows.append(current.formatted())
                     current = Windows(conv_id, budget, history)
-                rows += current.add(Turn(role, text, tokens + _CONTROL_TOKENS))
+                rows += current.add(Turn(role, text, tokens))
                 size += len(text)
                 if size > 4_000_000 and rows:
                     yield _batch(rows, _WINDOW_SCHEMA)
@@ -125,6 +133,7 @@ def format_windows(conversations: DataFrame, ranks_path: str, budget: int = 2048
     turns = conversations.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"),
                                  F.coalesce("role", F.lit("")).alias("role"),
                                  F.coalesce("text", F.lit("")).alias("text"))
+    turns = turns.mapInArrow(measure, "conv_id long, turn long, role string, text string, tokens long")
     return turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").mapInArrow(build, WINDOWS)
 
 

@@ -1,10 +1,11 @@
 """URL filter, chat windows, web archives and embeddings on small made-up rows."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shoplake.llm import chat, embeddings, urls, warc
-from shoplake.llm.tokens import default_ranks
+from shoplake.llm.tokens import default_ranks, tokenizer
 
 RULES = [urls.Rule("allow", "org", "/"), urls.Rule("block", "bad.org", "/x"), urls.Rule("block", "com", "/de/")]
 
@@ -24,6 +25,15 @@ def test_longest_rule_wins_and_the_rest_is_learned(spark):
     assert urls.filter_urls(table.limit(0), RULES, labelled).count() == 0
 
 
+def test_chat_windows_keep_their_budget(spark):
+    # Made-up short turns with long role names and characters that are escaped.
+    turns = [(c, i, ["system", "assistant", "a rather long role"][i % 3], "ok <| \\" * (i % 4)) for c in (1, 2) for i in range(400)]
+    windows = chat.format_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"),
+                                  default_ranks(), budget=300, history=90).collect()
+    sizes = tokenizer(default_ranks()).encode(pa.array([w.text for w in windows]))[1]
+    assert 250 < max(sizes) <= 300 and all(size <= w.n_tokens <= 300 for size, w in zip(sizes, windows))
+
+
 def test_chat_windows_hold_each_target_once(spark):
     # Made-up turns with control strings of this and other templates.
     turns = [(1, 0, "system", "Be <|end|> brief"), (1, 1, "user", "\\<|turn|> hi"), (1, 2, "assistant", "word " * 60),
