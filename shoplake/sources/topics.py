@@ -110,21 +110,23 @@ def stream_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
-                     starting_offsets: str = "earliest", streaming: bool = True) -> DataFrame:
+                     starting_offsets: str = "earliest", streaming: bool = True,
+                     skip_lost_messages: bool = False) -> DataFrame:
     """Read a broker topic into the common ``msg_id, arrival_ts, msg_key, value`` shape.
 
     ``msg_id`` is the partition offset folded with the partition number so it
     stays unique (a topic has far fewer than 2^20 partitions) and increases
     with arrival within a partition.  Null values
-    (delete tombstones) are kept; decoders skip them.  Needs the Kafka
-    connector on the classpath.
+    (delete tombstones) are kept; decoders skip them.  If the broker has lost messages
+    that weren't read yet, the query fails unless ``skip_lost_messages`` is set.
+    Needs the Kafka connector on the classpath.
     """
     reader = spark.readStream if streaming else spark.read
     raw = (reader.format("kafka")
            .option("kafka.bootstrap.servers", bootstrap_servers)
            .option("subscribe", topic)
            .option("startingOffsets", starting_offsets)
-           .option("failOnDataLoss", "false")
+           .option("failOnDataLoss", str(not skip_lost_messages).lower())
            .load())
     return raw.selectExpr(
         "offset * 1048576 + partition AS msg_id",
