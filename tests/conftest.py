@@ -24,3 +24,14 @@ def data_dir():
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
     return root
+
+
+@pytest.fixture
+def small_state(spark):
+    """Keyed stream state in RocksDB and in two partitions only, since each one costs time in every batch."""
+    from shoplake.streaming.jobs import enable_rocksdb_state
+    enable_rocksdb_state(spark)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -9,7 +9,9 @@ from builders import log, ms
 from shoplake.operators import logs as lg
 from shoplake.operators import profiles as pf
 from shoplake.sources import topics
-from shoplake.streaming import arrival, jobs, profiles
+from shoplake.streaming import arrival, profiles
+
+pytestmark = pytest.mark.usefixtures("small_state")
 
 
 def _view(at, uid, **more):
@@ -52,14 +54,12 @@ def _run(spark, messages, base, cuts, start=None):
 
 @pytest.mark.parametrize("cuts", [[0, 99], [0, 3, 6, 99]])
 def test_snapshots_equal_the_arrival_order_plan(spark, tmp_path, cuts):
-    jobs.enable_rocksdb_state(spark)
     messages = _messages(spark)
     want = _want(messages)
     assert _rows(_run(spark, messages, tmp_path, cuts).select(want.columns)) == _rows(want) != []
 
 
 def test_counts_go_on_from_a_batch_result(spark, tmp_path):
-    jobs.enable_rocksdb_state(spark)
     messages = _messages(spark)
     earlier = pf.device_search_events(lg.parse_app_logs(messages.where("msg_id < 7")).where(F.col("start").isNull()))
     start = profiles.profile_totals(pf.dedup_profile_records(earlier))
