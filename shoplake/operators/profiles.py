@@ -5,6 +5,7 @@ large share of all page views.  The running profile therefore never puts a
 user's whole history in one task: it works in ranges of the ordering key
 (an hour of event time, or a range of message ids), and carries what
 earlier ranges contributed through small per-(user, range) aggregates.
+Lists of values are built once for each change of them, not for each record.
 """
 
 from __future__ import annotations
@@ -48,67 +49,70 @@ def dedup_profile_records(events: DataFrame) -> DataFrame:
             .select("msg_id", *EVENT_FIELDS, *[c for c in ["arrival_ts"] if extra]))
 
 
-def _joined_set(values: Column, empty_as: Column) -> Column:
-    joined = F.array_join(F.array_sort(values), ",")
-    return F.when(F.size(values) > 0, joined).otherwise(empty_as)
+def _joined_set(values: Column) -> Column:
+    return F.when(F.size(values) > 0, F.array_join(F.array_sort(values), ","))
+
+
+def _sets_seen(records: DataFrame) -> DataFrame:
+    """What each user's sets hold after every record that adds to them, numbered from 1.
+
+    ``records`` have their position ``_pos`` and range ``_r``.
+    """
+    # Most records repeat earlier values, so whole rows of values come together first.
+    at = F.struct("_pos", "_r")
+    combined = records.groupBy("uid", *PROFILE_FIELDS).agg(F.min(at).alias("at"))
+    firsts = (combined.select("uid", "at", F.explode(F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in PROFILE_FIELDS])).alias("fv"))
+        .where(F.col("fv.value").isNotNull() & (F.col("fv.value") != ""))
+        .groupBy("uid", F.col("fv.field").alias("field"), F.col("fv.value").alias("value")).agg(F.min("at").alias("at")))
+    added = firsts.groupBy("uid", "at").agg(*[
+        F.collect_list(F.when(F.col("field") == f, F.col("value"))).alias(f) for f in PROFILE_FIELDS])
+    by_time = Window.partitionBy("uid").orderBy("at")
+    upto = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sets = added.select("uid", "at.*", F.row_number().over(by_time).alias("_set"),
+                        *[F.flatten(F.collect_list(f).over(upto)).alias(f) for f in PROFILE_FIELDS])
+    return sets.select("uid", "_pos", "_r", "_set", *[_joined_set(F.col(f)).alias(f) for f in PROFILE_FIELDS])
 
 
 def running_user_profile(records: DataFrame, order: list[str] | None = None,
-                         range_key: Column | None = None) -> DataFrame:
+                         range_key: Column | None = None, last_in: Column | None = None) -> DataFrame:
     """Per record, the user's page views so far and the distinct values seen so far.
 
     ``order`` is the per-user order (default ``ts, msg_id``) and ``range_key``
     an integer that never decreases along it (default: the hour of ``ts``).
-    Work is partitioned by (user, range): within a range a running window;
-    from earlier ranges, counts and first-seen values carried by aggregates.
+    Views are counted by (user, range), from the count at the range's start.
+    Records carry the number of their user's sets only; the sets, which are
+    few, are joined at the end.
+
+    With ``last_in``, a record may be left out if the user's next one has an
+    equal value of it: for callers that need the last record of each value.
     """
     order = order or ["ts", "msg_id"]
     range_key = range_key if range_key is not None else F.floor(F.col("ts") / F.lit(3_600_000))
-    pos = F.struct(*order)
-    rec = records.withColumn("_r", range_key).withColumn("_pos", pos)
-
-    # first occurrence of every (user, field, value): the only rows that grow a set
-    stacked = rec.select("uid", "_r", "_pos", F.explode(F.array(*[
-        F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in PROFILE_FIELDS])).alias("fv"))
-    firsts = (stacked.where(F.col("fv.value").isNotNull() & (F.col("fv.value") != ""))
-              .groupBy("uid", F.col("fv.field").alias("field"), F.col("fv.value").alias("value"))
-              .agg(F.min(F.struct("_pos", "_r")).alias("f"))
-              .select("uid", "field", "value", F.col("f._pos").alias("_pos"), F.col("f._r").alias("_r")))
-
-    # carried in from earlier ranges: row counts and values first seen there
-    per_range_new = (firsts.groupBy("uid", "_r")
-                     .agg(*[F.collect_list(F.when(F.col("field") == f, F.col("value"))).alias(f"new_{f}")
-                            for f in PROFILE_FIELDS]))
-    per_range = (rec.groupBy("uid", "_r").agg(F.count(F.lit(1)).alias("_n"))
-                 .join(per_range_new, ["uid", "_r"], "left"))
-    earlier = (Window.partitionBy("uid").orderBy("_r")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    carry = per_range.select(
-        "uid", "_r", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_pv0"),
-        *[F.flatten(F.collect_list(F.coalesce(F.col(f"new_{f}"), F.array().cast("array<string>")))
-                    .over(earlier)).alias(f"_c_{f}") for f in PROFILE_FIELDS])
-
-    # within a range: records and first occurrences in one ordered pass
-    marks = firsts.select("uid", "_r", "_pos", F.lit(0).alias("_kind"),
-                          *[F.when(F.col("field") == f, F.col("value")).alias(f"new_{f}") for f in PROFILE_FIELDS])
-    rows = rec.select("uid", "_r", "_pos", F.lit(1).alias("_kind"),
-                      *[F.lit(None).cast("string").alias(f"new_{f}") for f in PROFILE_FIELDS],
-                      "msg_id", "ts", *[c for c in rec.columns if c in ("arrival_ts",)])
-    events = rows.unionByName(marks, allowMissingColumns=True)
-    upto = (Window.partitionBy("uid", "_r").orderBy("_pos", "_kind")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = events.select(
-        "*", F.sum("_kind").over(upto).alias("_pv1"),
-        *[F.collect_list(f"new_{f}").over(upto).alias(f"_w_{f}") for f in PROFILE_FIELDS])
-    running = running.where(F.col("_kind") == 1).join(carry, ["uid", "_r"], "left")
-
-    out = [F.col("msg_id"), F.col("uid"), F.col("ts"), (F.col("_pv0") + F.col("_pv1")).alias("pv")]
-    for f in PROFILE_FIELDS:
-        values = F.concat(F.col(f"_c_{f}"), F.col(f"_w_{f}"))
-        empty_as = F.lit("") if f == "search_item" else F.lit(None).cast("string")
-        out.append(_joined_set(values, empty_as).alias(f))
-    extra = [F.col("arrival_ts")] if "arrival_ts" in rec.columns else []
-    return running.select(*out, *extra)
+    rec = records.withColumn("_r", range_key).withColumn("_pos", F.struct(*order))
+    sets = _sets_seen(rec)
+
+    no_set = F.lit(None).cast("int").alias("_set")
+    marks = sets.select("uid", "_r", "_pos", F.lit(0).cast("long").alias("_n"), "_set")
+    # Counting ids reads the columns that the other branches read, so all share one shuffle.
+    per_range = (rec.groupBy("uid", "_r").agg(F.count("msg_id").alias("_n")).withColumn("_set", no_set)
+                 .unionByName(marks.drop("_pos")).groupBy("uid", "_r").agg(F.sum("_n").alias("_n"), F.max("_set").alias("_set")))
+    earlier = Window.partitionBy("uid").orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_range.select("uid", "_r", F.sum("_n").over(earlier).alias("_n"), F.max("_set").over(earlier).alias("_set"))
+
+    kept = ["msg_id", "ts", *[c for c in rec.columns if c == "arrival_ts"]]
+    rows = rec.select("uid", "_r", "_pos", F.lit(1).cast("long").alias("_n"), no_set, F.lit(True).alias("_record"), *kept,
+                      *([last_in.alias("_last_in")] if last_in is not None else []))
+    events = rows.unionByName(marks, allowMissingColumns=True).unionByName(starts, allowMissingColumns=True)
+    by_pos = Window.partitionBy("uid", "_r").orderBy(F.col("_pos").asc_nulls_first(), "_n")  # a range's start, then marks before records
+    upto = by_pos.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = events.select("uid", *kept, "_record", F.sum("_n").over(upto).alias("pv"), F.max("_set").over(upto).alias("_set"),
+                            *([F.col("_last_in").eqNullSafe(F.lead("_last_in").over(by_pos)).alias("_more")] if last_in is not None else []))
+    running = running.where("_record" if last_in is None else "_record and not _more")
+
+    return (running.join(sets.drop("_pos", "_r"), ["uid", "_set"], "left")
+            .select("msg_id", "uid", "ts", "pv", *PROFILE_FIELDS[:-1], F.coalesce("search_item", F.lit("")).alias("search_item"),
+                    *kept[2:]))
 
 
 def user_profile_snapshots(profile: DataFrame, minutes: int = 2, time_col: str = "event_time",

@@ -1,4 +1,5 @@
 import random
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -148,3 +149,21 @@ def test_classify_search_ties_and_missing_names(spark):
     got = {tuple(r) for r in pf.classify_search(snaps, hierarchy, compare).collect()}
     assert got == {("u", "s1", "手机", "科技与数码"), ("u", "s2", None, None), ("u", "s3", None, None),
                    ("u", "s4", "家用电器", None), ("u", "s5", None, None)}
+
+
+def test_profile_needs_only_the_last_records_of_windows(spark):
+    rng = random.Random(4)
+    fields = ["os", "ch", "md", "ba", "search_item"]
+    records = [(i, rng.choice(["-1", "1", "2"]), rng.randrange(0, 3 * 3_600_000, 20_000), *(rng.choice([None, "", "a", "b", "c"]) for _ in fields))
+               for i in range(600)]
+    df = spark.createDataFrame(records, "msg_id long, uid string, ts long, " + ", ".join(f"{f} string" for f in fields))
+    views, seen, every, last = Counter(), defaultdict(set), {}, {}
+    for msg_id, uid, ts, *values in sorted(records, key=lambda r: (r[2], r[0])):
+        views[uid] += 1
+        for field, value in zip(fields, values):
+            seen[uid, field] |= {value} - {None, ""}
+        sets = [",".join(sorted(seen[uid, f])) or ("" if f == "search_item" else None) for f in fields]
+        every[msg_id] = last[uid, ts // 120_000] = (msg_id, uid, ts, views[uid], *sets)
+    assert {r.msg_id: tuple(r) for r in pf.running_user_profile(df).collect()} == every
+    some = [tuple(r) for r in pf.running_user_profile(df, last_in=F.floor(F.col("ts") / 120_000)).collect()]
+    assert set(last.values()) <= set(some) <= set(every.values()) and len(some) == len(set(some)) < len(records)
