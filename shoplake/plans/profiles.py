@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators import logs as lg
@@ -31,9 +31,14 @@ def running_user_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return pf.running_user_profile(dedup_profile_records(spark, source_dir))
 
 
+def _window_number(millis: Column, minutes: int) -> Column:
+    return F.floor(millis / F.lit(minutes * 60_000))
+
+
 def user_profile_snapshots(spark: SparkSession, source_dir: str, minutes: int = 2) -> DataFrame:
     """Cumulative profile of each user at the end of every active 2-minute window."""
-    return pf.user_profile_snapshots(running_user_profile(spark, source_dir), minutes)
+    profile = pf.running_user_profile(dedup_profile_records(spark, source_dir), last_in=_window_number(F.col("ts"), minutes))
+    return pf.user_profile_snapshots(profile, minutes)
 
 
 def user_profile_snapshots_arrival(spark: SparkSession, source_dir: str, minutes: int = 2,
