@@ -47,7 +47,8 @@ def user_profile_snapshots_arrival(spark: SparkSession, source_dir: str, minutes
     records = pf.dedup_profile_records(
         pf.device_search_events(_pages_with_arrival(spark, source_dir), keep_arrival=True))
     profile = pf.running_user_profile(records, order=["msg_id"],
-                                      range_key=F.floor(F.col("msg_id") / F.lit(range_size)))
+                                      range_key=F.floor(F.col("msg_id") / F.lit(range_size)),
+                                      last_in=_window_number(F.unix_millis("arrival_ts"), minutes))
     return pf.user_profile_snapshots(profile, minutes, time_col="arrival_ts", order=["msg_id"])
 
 
