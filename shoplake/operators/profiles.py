@@ -159,19 +159,21 @@ def _search_lookup(compare: DataFrame) -> DataFrame:
             .agg(F.min_by("search_category", "id").alias("search_category")))
 
 
-def classify_search(snapshots: DataFrame, hierarchy: DataFrame, compare: DataFrame) -> DataFrame:
-    """Level-1 category and search-interest category of each snapshot's searches.
+def classify_search(snapshots: DataFrame, hierarchy: DataFrame, compare: DataFrame,
+                    keep: tuple[str, ...] = ("uid", "stt")) -> DataFrame:
+    """Level-1 category and search-interest category of each snapshot's searches, after its ``keep`` columns.
 
     Terms are taken in sorted order; the first naming a level-3 category decides.
+    The categories are a small catalogue that every task holds, so snapshots aren't moved.
     """
     names = _name_lookup(hierarchy)
-    terms = snapshots.select("uid", "stt", F.posexplode(F.array_sort(F.split("search_item", ","))).alias("i", "term"))
-    hits = (terms.join(names, terms["term"] == names["b3name"])
-            .groupBy("uid", "stt").agg(F.min_by("b1name", "i").alias("b1_category")))
+    known = names.agg(F.collect_set("b3name").alias("known"))
+    term = F.get(F.array_intersect(F.array_sort(F.split("search_item", ",")), "known"), F.lit(0))
     dic = _search_lookup(compare)
-    out = snapshots.select("uid", "stt").join(hits, ["uid", "stt"], "left")
-    return (out.join(dic, out["b1_category"] == dic["category_name"], "left")
-            .select("uid", "stt", "b1_category", "search_category"))
+    return (snapshots.crossJoin(F.broadcast(known)).select(*keep, term.alias("b3name"))
+            .join(F.broadcast(names.withColumnRenamed("b1name", "b1_category")), "b3name", "left")
+            .join(F.broadcast(dic), F.col("b1_category") == F.col("category_name"), "left")
+            .select(*keep, "b1_category", "search_category"))
 
 
 def device_scores(snapshots: DataFrame) -> DataFrame:

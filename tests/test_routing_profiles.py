@@ -167,3 +167,15 @@ def test_profile_needs_only_the_last_records_of_windows(spark):
     assert {r.msg_id: tuple(r) for r in pf.running_user_profile(df).collect()} == every
     some = [tuple(r) for r in pf.running_user_profile(df, last_in=F.floor(F.col("ts") / 120_000)).collect()]
     assert set(last.values()) <= set(some) <= set(every.values()) and len(some) == len(set(some)) < len(records)
+
+
+def test_snapshots_stay_in_place_while_searches_are_classified(spark):
+    snapshots = spark.createDataFrame([("1", "t", "", 1, "iOS", None, None, None, "pans,pots,tea"), ("2", "t", "", 1, None, None, None, None, "")],
+                                      "uid string, stt string, edt string, pv long, os string, ch string, md string, ba string, search_item string")
+    hierarchy = spark.createDataFrame([("2", "pots", "x", "Kitchen"), ("10", "pots", "x", "Garden"), ("3", "tea", "x", "Food")],
+                                      "id string, b3name string, b2name string, b1name string")
+    compare = spark.createDataFrame([(2, "Garden", "late"), (1, "Garden", "green")], "id long, category_name string, search_category string")
+    for classify in (pf.classify_search,):
+        found = classify(snapshots, hierarchy, compare)
+        assert {(r.uid, r.b1_category, r.search_category) for r in found.collect()} == {("1", "Garden", "green"), ("2", None, None)}
+        assert "hashpartitioning(uid" not in found._jdf.queryExecution().executedPlan().toString()
