@@ -190,7 +190,7 @@ def search_scores(classified: DataFrame) -> DataFrame:
 
 def user_page_labels(snapshots: DataFrame, hierarchy: DataFrame, compare: DataFrame) -> DataFrame:
     """Snapshots with device scores, search classification and search scores."""
-    df = snapshots.join(classify_search(snapshots, hierarchy, compare), ["uid", "stt"], "left")
+    df = classify_search(snapshots, hierarchy, compare, keep=tuple(snapshots.columns))
     judge = F.substring_index(F.col("os"), ",", 1)
     return df.select(
         "uid", "stt", "edt", "pv", "os", "ch", "md", "ba", "search_item", judge.alias("judge_os"),

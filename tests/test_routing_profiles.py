@@ -175,7 +175,7 @@ def test_snapshots_stay_in_place_while_searches_are_classified(spark):
     hierarchy = spark.createDataFrame([("2", "pots", "x", "Kitchen"), ("10", "pots", "x", "Garden"), ("3", "tea", "x", "Food")],
                                       "id string, b3name string, b2name string, b1name string")
     compare = spark.createDataFrame([(2, "Garden", "late"), (1, "Garden", "green")], "id long, category_name string, search_category string")
-    for classify in (pf.classify_search,):
+    for classify in (pf.classify_search, pf.user_page_labels):
         found = classify(snapshots, hierarchy, compare)
         assert {(r.uid, r.b1_category, r.search_category) for r in found.collect()} == {("1", "Garden", "green"), ("2", None, None)}
         assert "hashpartitioning(uid" not in found._jdf.queryExecution().executedPlan().toString()
