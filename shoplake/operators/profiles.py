@@ -70,7 +70,7 @@ def _sets_seen(records: DataFrame) -> DataFrame:
     by_time = Window.partitionBy("uid").orderBy("at")
     upto = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sets = added.select("uid", "at.*", F.row_number().over(by_time).alias("_set"),
-                        *[F.flatten(F.collect_list(f).over(upto)).alias(f) for f in PROFILE_FIELDS])
+                        *[F.flatten(F.collect_list(F.when(F.size(f) > 0, F.col(f))).over(upto)).alias(f) for f in PROFILE_FIELDS])
     return sets.select("uid", "_pos", "_r", "_set", *[_joined_set(F.col(f)).alias(f) for f in PROFILE_FIELDS])
 
 
@@ -117,16 +117,19 @@ def running_user_profile(records: DataFrame, order: list[str] | None = None,
 
 def user_profile_snapshots(profile: DataFrame, minutes: int = 2, time_col: str = "event_time",
                            order: list[str] | None = None) -> DataFrame:
-    """The last cumulative profile of each user in every window where the user was active."""
+    """The last cumulative profile of each user in every window where the user was active.
+
+    Each column is taken on its own, so callers that read a few don't build the other lists.
+    """
     order = order or ["ts", "msg_id"]
     df = profile
     if time_col == "event_time" and "event_time" not in df.columns:
         df = df.withColumn("event_time", F.timestamp_millis("ts"))
     last = (df.groupBy("uid", F.window(time_col, f"{minutes} minutes").alias("w"))
-            .agg(F.max_by(F.struct("pv", *PROFILE_FIELDS), F.struct(*order)).alias("p")))
+            .agg(*[F.max_by(c, F.struct(*order)).alias(c) for c in ["pv", *PROFILE_FIELDS]]))
     return last.select("uid", F.date_format("w.start", DATETIME_FMT).alias("stt"),
                        F.date_format("w.end", DATETIME_FMT).alias("edt"),
-                       "p.pv", "p.os", "p.ch", "p.md", "p.ba", "p.search_item")
+                       "pv", "os", "ch", "md", "ba", "search_item")
 
 
 def category_hierarchy(changes: DataFrame) -> DataFrame:

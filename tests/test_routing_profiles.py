@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -117,6 +118,20 @@ def test_snapshots_are_cumulative(spark):
     assert scores.judge_os == "Android" and scores.device_18_24 == 0.08
 
 
+def _lists_built(df):
+    """The profile fields whose values the plan collects."""
+    return set(re.findall(r"collect_list\(CASE WHEN \(field#\d+ = (\w+)\)", df._jdf.queryExecution().optimizedPlan().toString()))
+
+
+def test_scores_build_only_the_lists_that_they_read(spark):
+    values = [log("m1", ms(1), uid="u1", page={"page_id": "home"})]
+    pages = lg.page_logs(lg.parse_app_logs(topic(spark, values)))
+    snaps = pf.user_profile_snapshots(pf.running_user_profile(pf.dedup_profile_records(pf.device_search_events(pages))))
+    assert _lists_built(snaps) == set(pf.PROFILE_FIELDS)
+    assert _lists_built(pf.device_scores(snaps)) == {"os"}
+    assert _lists_built(snaps.select("uid", "search_item")) == {"search_item"}
+
+
 def test_device_and_search_scores(spark):
     df = spark.createDataFrame([("u", "s1", "iOS", "性价比"), ("u", "s2", "Linux", None)],
                                "uid string, stt string, os string, search_category string")
