@@ -10,6 +10,8 @@ Lists of values are built once for each change of them, not for each record.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,14 +55,16 @@ def _joined_set(values: Column) -> Column:
     return F.when(F.size(values) > 0, F.array_join(F.array_sort(values), ","))
 
 
-def _sets_seen(records: DataFrame) -> DataFrame:
+def _sets_seen(records: DataFrame, prepare: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
     """What each user's sets hold after every record that adds to them, numbered from 1.
 
-    ``records`` have their position ``_pos`` and range ``_r``.
+    ``records`` have their position ``_pos`` and range ``_r``; ``prepare`` changes their values.
     """
     # Most records repeat earlier values, so whole rows of values come together first.
     at = F.struct("_pos", "_r")
     combined = records.groupBy("uid", *PROFILE_FIELDS).agg(F.min(at).alias("at"))
+    if prepare is not None:
+        combined = prepare(combined)
     firsts = (combined.select("uid", "at", F.explode(F.array(*[
         F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in PROFILE_FIELDS])).alias("fv"))
         .where(F.col("fv.value").isNotNull() & (F.col("fv.value") != ""))
@@ -75,7 +79,8 @@ def _sets_seen(records: DataFrame) -> DataFrame:
 
 
 def running_user_profile(records: DataFrame, order: list[str] | None = None,
-                         range_key: Column | None = None, last_in: Column | None = None) -> DataFrame:
+                         range_key: Column | None = None, last_in: Column | None = None,
+                         prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Per record, the user's page views so far and the distinct values seen so far.
 
     ``order`` is the per-user order (default ``ts, msg_id``) and ``range_key``
@@ -86,11 +91,13 @@ def running_user_profile(records: DataFrame, order: list[str] | None = None,
 
     With ``last_in``, a record may be left out if the user's next one has an
     equal value of it: for callers that need the last record of each value.
+    ``prepare`` changes the values before they are listed: for callers that
+    don't need them whole, such as :func:`deciding_terms`.
     """
     order = order or ["ts", "msg_id"]
     range_key = range_key if range_key is not None else F.floor(F.col("ts") / F.lit(3_600_000))
     rec = records.withColumn("_r", range_key).withColumn("_pos", F.struct(*order))
-    sets = _sets_seen(rec)
+    sets = _sets_seen(rec, prepare)
 
     no_set = F.lit(None).cast("int").alias("_set")
     marks = sets.select("uid", "_r", "_pos", F.lit(0).cast("long").alias("_n"), "_set")
@@ -162,6 +169,23 @@ def _search_lookup(compare: DataFrame) -> DataFrame:
             .agg(F.min_by("search_category", "id").alias("search_category")))
 
 
+NO_TERM = "\uffff"  # not a character, so no category's name
+
+
+def deciding_terms(values: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """``values`` with each search phrase cut to its first term that names a level-3 category.
+
+    :func:`classify_search` finds the same in lists of these as in lists of whole phrases,
+    which grow with all that a user, or all anonymous visitors together, ever searched for.
+    """
+    known = _name_lookup(hierarchy).agg(F.collect_set("b3name").alias("known"))
+    phrase = F.col("search_item")
+    term = F.get(F.array_intersect(F.array_sort(F.split(phrase, ",")), "known"), F.lit(0))
+    cut = F.when(term == "", ",").otherwise(F.coalesce(term, F.lit(NO_TERM)))  # "," still holds an empty term in a list
+    return (values.crossJoin(F.broadcast(known))
+            .withColumn("search_item", F.when(phrase != "", cut)).drop("known"))
+
+
 def classify_search(snapshots: DataFrame, hierarchy: DataFrame, compare: DataFrame,
                     keep: tuple[str, ...] = ("uid", "stt")) -> DataFrame:
     """Level-1 category and search-interest category of each snapshot's searches, after its ``keep`` columns.

@@ -60,10 +60,17 @@ def category_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
     return pf.category_hierarchy(sources.db_changes(spark, source_dir, tables=CATEGORY_TABLES))
 
 
+def _snapshots_to_classify(spark: SparkSession, source_dir: str, hierarchy: DataFrame, minutes: int = 2) -> DataFrame:
+    """Profile snapshots that list only the search terms which can decide a category."""
+    profile = pf.running_user_profile(dedup_profile_records(spark, source_dir), last_in=_window_number(F.col("ts"), minutes),
+                                      prepare=lambda values: pf.deciding_terms(values, hierarchy))
+    return pf.user_profile_snapshots(profile, minutes)
+
+
 def classify_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """Level-1 and search-interest category of every profile snapshot."""
-    snaps = user_profile_snapshots(spark, source_dir)
-    return pf.classify_search(snaps, category_hierarchy(spark, source_dir),
+    hierarchy = category_hierarchy(spark, source_dir)
+    return pf.classify_search(_snapshots_to_classify(spark, source_dir, hierarchy), hierarchy,
                               sources.category_compare(spark, source_dir))
 
 

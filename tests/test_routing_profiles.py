@@ -194,3 +194,19 @@ def test_snapshots_stay_in_place_while_searches_are_classified(spark):
         found = classify(snapshots, hierarchy, compare)
         assert {(r.uid, r.b1_category, r.search_category) for r in found.collect()} == {("1", "Garden", "green"), ("2", None, None)}
         assert "hashpartitioning(uid" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lists_to_classify_hold_only_terms_that_can_decide(spark):
+    phrases = [None, "", "tea,a", "pots", "x,", ",", "zz,pots,tea", *(f"phrase {i}" for i in range(60))]
+    rng = random.Random(5)
+    records = [(i, rng.choice(["-1", "1", "2"]), i * 1000, None, None, None, None, rng.choice(phrases)) for i in range(300)]
+    df = spark.createDataFrame(records, "msg_id long, uid string, ts long, os string, ch string, md string, ba string, search_item string")
+    compare = spark.createDataFrame([(1, "Food", "green")], "id long, category_name string, search_category string")
+    for names in (["tea", "pots"], ["tea", "pots", ""], [""], []):
+        hierarchy = spark.createDataFrame([(str(i), n, "x", "Food" if n == "tea" else f"of {n}") for i, n in enumerate(names)],
+                                          "id string, b3name string, b2name string, b1name string")
+        whole = pf.running_user_profile(df)
+        cut = pf.running_user_profile(df, prepare=lambda values: pf.deciding_terms(values, hierarchy))
+        expected, found = ({tuple(r) for r in pf.classify_search(p, hierarchy, compare, keep=("msg_id",)).collect()} for p in (whole, cut))
+        assert found == expected and len(found) == len(records)
+        assert cut.agg(F.max(F.length("search_item"))).first()[0] <= len("￿,,,pots,tea") < whole.agg(F.max(F.length("search_item"))).first()[0]
