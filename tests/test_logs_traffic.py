@@ -134,7 +134,7 @@ def test_log_maps_keep_number_text(spark):
 
 
 def test_branches_of_a_plan_share_one_parse(spark):
-    logs = lg.parse_app_logs(topic(spark, [log("m1", ms(1), page={"page_id": "home"}), log("m2", ms(2), start={"entry": "icon"})]), share=True)
+    logs = lg.parse_app_logs(topic(spark, [log("m1", ms(1), page={"page_id": "home"}), log("m2", ms(2), start={"entry": "icon"})]), share=True, whole=True)
     rows = lg.split_app_logs(lg.with_repaired_new_flag(logs, lg.ARRIVAL_ORDER))
     assert sorted(r.stream for r in rows.collect()) == ["page", "start"]
     final_plan = rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
