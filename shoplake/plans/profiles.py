@@ -88,3 +88,10 @@ def user_page_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """The page-profile labels: snapshots with device and search scores."""
     return pf.user_page_labels(user_profile_snapshots(spark, source_dir), category_hierarchy(spark, source_dir),
                                sources.category_compare(spark, source_dir))
+
+
+def page_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The labels of :func:`user_page_labels` for callers that read their scores, not their lists of searches."""
+    hierarchy = category_hierarchy(spark, source_dir)
+    return pf.user_page_labels(_snapshots_to_classify(spark, source_dir, hierarchy), hierarchy,
+                               sources.category_compare(spark, source_dir))
