@@ -67,12 +67,16 @@ def _signatures(parts: list[str], longer: int) -> Column:
 
 def near_words(words: DataFrame) -> DataFrame:
     """Every pair of distinct words that differ by exactly one inserted, deleted or replaced
-    letter, once in each direction: ``word``, ``near`` and ``near_n``."""
+    letter, once in each direction: ``word``, ``near`` and ``near_n``.
+
+    The join is by sorting: a word has many signatures, so a table that is small enough
+    as a file to be broadcast would no longer be small."""
     parts = _parts(words)
     left = words.select(F.explode(_signatures(parts, 1)).alias("signature"), F.col("word").alias("a"), F.col("n").alias("a_n"))
     right = words.select(F.explode(_signatures(parts, 0)).alias("signature"), F.col("word").alias("b"), F.col("n").alias("b_n"))
     shorter_first = (F.length("a") < F.length("b")) | ((F.length("a") == F.length("b")) & (F.col("a") < F.col("b")))
-    pairs = left.join(right, "signature").where(shorter_first & (F.levenshtein("a", "b", 1) == 1)).drop("signature").distinct()
+    pairs = (left.join(right.hint("merge"), "signature").where(shorter_first & (F.levenshtein("a", "b", 1) == 1))
+             .drop("signature").distinct())
     both = F.array(F.struct(F.col("a").alias("word"), F.col("b").alias("near"), F.col("b_n").alias("near_n")),
                    F.struct(F.col("b").alias("word"), F.col("a").alias("near"), F.col("a_n").alias("near_n")))
     return pairs.select(F.inline(both))
@@ -83,8 +87,8 @@ def _roots(forms: DataFrame) -> DataFrame:
     roots = stored(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("end"))
-        joined = stored(roots.join(further, "root", "left").select("word", F.coalesce("end", "root").alias("root"),
-                                                                   F.col("end").isNotNull().alias("moved")), "roots")
+        joined = stored(roots.join(further.hint("merge"), "root", "left").select(
+            "word", F.coalesce("end", "root").alias("root"), F.col("end").isNotNull().alias("moved")), "roots")
         if joined.where("moved").isEmpty():
             return joined.drop("moved")
         roots = joined.drop("moved")
@@ -106,4 +110,4 @@ def group_variants(words: DataFrame, times: int = 5) -> DataFrame:
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(is_form, F.col("best.near")).alias("form"), F.when(is_form, F.col("best.near_n")).alias("form_n")), "forms")
     roots = _roots(formed.where("form is not null"))
-    return formed.join(roots, "word", "left").withColumn("root", F.coalesce("root", "word"))
+    return formed.join(roots.hint("merge"), "word", "left").withColumn("root", F.coalesce("root", "word"))

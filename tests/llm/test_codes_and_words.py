@@ -113,3 +113,12 @@ def test_spelling_variants_equal_all_edits(spark):
     assert len(found) == len(expected) and set(map(tuple, found)) == expected
     assert root("kottla") == "kettle"
     assert spelling.group_variants(words.limit(0)).count() == 0
+
+
+def test_signatures_of_a_small_file_are_not_sent_to_every_task(spark, tmp_path, capsys):
+    spark.createDataFrame([("kettle", 9), ("kettla", 1)], "word string, n long").write.parquet(str(tmp_path / "words"))
+    near = spelling.near_words(spark.read.parquet(str(tmp_path / "words")))
+    near.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert set(map(tuple, near.collect())) == {("kettle", "kettla", 1), ("kettla", "kettle", 9)}
